@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sward.functions.columns import usable_vector
 from sward.operators import frechet as fr
-from sward.session import new_run_dir
+from sward.session import checkpoint, new_run_dir
 from sward.sources.tables import read_table
 
 BACKBONE_LENGTHS = {"dinov2_s": 384, "resnet18": 512}
@@ -118,8 +118,8 @@ def evaluate_generators(spark: SparkSession, base_dir: str, radius: int = 20, di
     are counted in ``n_thin`` instead of scoring as a perfect 0. The
     per-window table is written partitioned by model.
     """
-    mom = _label_moments(spark, base_dir, dim).checkpoint()
-    windows = sliding_windows(spark, base_dir, radius, dim=dim, label_moments=mom).checkpoint()
+    mom = checkpoint(_label_moments(spark, base_dir, dim))
+    windows = checkpoint(sliding_windows(spark, base_dir, radius, dim=dim, label_moments=mom))
     windows.write.mode("errorifexists").partitionBy("model").parquet(out_dir or new_run_dir(spark, "window_scores"))
     whole = fr.merge_moments(mom.drop("label_assigned"), ["set"], dim)
     # The real summary is one row; every generator's row is paired with it.

@@ -20,7 +20,7 @@ from sward.operators.models import make_model
 from sward.operators.targets import BIOMASS, TargetSpec
 from sward.plans.measurements import apply_categories, assign_folds, fit_categories
 from sward.plans.runs import truth_wide, write_submission
-from sward.session import new_run_dir
+from sward.session import checkpoint, new_run_dir
 from sward.sources.tables import read_table
 
 log = logging.getLogger("sward")
@@ -76,7 +76,7 @@ def fit_pipeline(train: DataFrame, model_name: str, spec: TargetSpec = BIOMASS,
 def out_of_fold(train: DataFrame, folds: DataFrame, model_name: str, k: int = 5,
                 spec: TargetSpec = BIOMASS) -> DataFrame:
     """Unclipped predictions for every training row from the pipeline fitted without its fold."""
-    data = train.join(folds, "image_path").checkpoint()
+    data = checkpoint(train.join(folds, "image_path"))
     parts = []
     for f in range(k):
         fit_rows = data.where(F.col("fold") != f)
@@ -137,7 +137,7 @@ def compare_models_cv(spark: SparkSession, base_dir: str, models: tuple[str, ...
     for t in tables.values():
         keys = t.select("image_path")
         common = keys if common is None else common.join(keys, "image_path", "left_semi")
-    common = common.checkpoint()
+    common = checkpoint(common)
     folds = assign_folds(common, "image_path", k)
     truth = truth_wide(read_table(spark, base_dir, "biomass_long"))
     weights = read_table(spark, base_dir, "target_spec").select("target_name", "weight")

@@ -7,9 +7,10 @@ names in ``spark.checkpoint.dir``, or below an explicit ``spark.sward.outputDir`
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.sward.outputDir"
 
@@ -42,7 +43,12 @@ def build_session(master: str = "local[*]", app: str = "sward",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster the folder must be set (``spark.checkpoint.dir``); only a
+    single-machine ``local`` session without one gets a fresh folder of its
+    own, since there every task sees the same disk.
+    """
     path = None
     try:
         path = spark.sparkContext.getCheckpointDir()
@@ -50,12 +56,24 @@ def checkpoint_root(spark: SparkSession) -> str:
         path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            spark.sparkContext.setCheckpointDir(path)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that persist state need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs that persist state need a shared folder")
+        path = tempfile.mkdtemp(prefix="sward-checkpoint-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint: materialise in the shared folder and cut the lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and reports."""
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
