@@ -73,10 +73,11 @@ def sliding_windows(spark: SparkSession, base_dir: str, radius: int = 20, start:
                     end: int = 185, dim: int = SCORER_DIM, label_moments: DataFrame | None = None) -> DataFrame:
     """(model, centre, n_real, n_generated, frechet, label_score) for every window.
 
-    Per generator, one task receives the label summaries of the real set and
-    of that generator (at most one per distinct label each, independent of
-    the row count) and merges, for every centre, the summaries of the labels
-    inside its window. Summaries are never copied once per window.
+    Tasks take chunks of consecutive centres and receive the label
+    summaries their windows reach (at most one per distinct label and set,
+    independent of the row count); each merges, for every centre, the
+    summaries of the labels inside its window. Summaries are never copied
+    once per window.
     """
     lo_c, hi_c = start + radius, end - radius
     mom = label_moments if label_moments is not None else _label_moments(spark, base_dir, dim)
@@ -84,13 +85,11 @@ def sliding_windows(spark: SparkSession, base_dir: str, radius: int = 20, start:
     models = gen.select("model").distinct()
     in_range = F.col("label_assigned").isNotNull() & \
         (F.col("label_assigned") >= lo_c - radius) & (F.col("label_assigned") <= hi_c + radius)
-    # Generator names are a handful of labels; the real summaries are copied once per generator.
-    names = [r.model for r in models.collect()]
-    real = (mom.where((F.col("set") == "real") & in_range).drop("set")
-            .withColumn("model", F.explode(F.array(*[F.lit(m) for m in names]) if names
-                                           else F.array().cast("array<string>"))))
+    real = mom.where((F.col("set") == "real") & in_range).drop("set")
     gens = mom.where((F.col("set") != "real") & in_range).withColumnRenamed("set", "model")
-    windows = fr.sliding_frechet(gens, real, "model", "label_assigned", lo_c, hi_c, radius, dim)
+    names = [r.model for r in models.collect()]
+    windows = fr.sliding_frechet(gens, real, "model", "label_assigned", lo_c, hi_c, radius, dim,
+                                 groups=names)
     grid = models.withColumn("centre", F.explode(F.sequence(F.lit(lo_c), F.lit(hi_c))))
     err = (gen.where(F.col("label_pred").isNotNull())
            .groupBy("model", "label_assigned")
