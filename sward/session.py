@@ -70,9 +70,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialise in the shared folder and cut the lineage."""
+    """Reliable checkpoint: materialise in the shared folder and cut the lineage.
+
+    The frame is cached while the checkpoint is written, since writing it
+    runs a second job over the same rows that would otherwise recompute them.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def output_root(spark: SparkSession) -> str:
