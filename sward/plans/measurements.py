@@ -398,10 +398,25 @@ def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_categories(combos, model, {"State": "state_vec", "Species": "species_vec"})
 
 
-def fit_categories(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+MAX_CATEGORIES = 10_000
+
+
+def fit_categories(df: DataFrame, cols: list[str], max_values: int = MAX_CATEGORIES) -> dict[str, list[str]]:
+    """Sorted distinct non-null values of each column: the indicator layout of a one-hot encoding.
+
+    The value lists become model state on the driver, so their total length
+    is checked first; a column with more values than ``max_values`` per
+    column is refused rather than truncated.
+    """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cols])).alias("p")).select("p.*")
-    rows = pairs.where(F.col("v").isNotNull()).distinct().collect()
+    values = pairs.where(F.col("v").isNotNull()).distinct().persist()
+    too_many = values.groupBy("c").count().where(F.col("count") > max_values).collect()
+    if too_many:
+        values.unpersist()
+        raise ValueError(f"too many categories for one-hot encoding: {[(r.c, r['count']) for r in too_many]}")
+    rows = values.collect()
+    values.unpersist()
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         out[r.c].append(r.v)
