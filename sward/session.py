@@ -35,6 +35,9 @@ def build_session(master: str = "local[*]", app: str = "sward",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1024")
+        # Image rows hold megabytes each (a decoded 1000x2000 photo is 6 MB), so
+        # Arrow batches sent to Python are cut by size as well as by row count.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
