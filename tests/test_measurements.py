@@ -76,3 +76,10 @@ def test_one_hot_vectors(spark, mid_dir):
     some = out.where(F.col("State").isNotNull()).limit(5).collect()
     for row in some:
         assert sum(row.state_vec) == 1
+
+
+def test_category_layout_refuses_too_many_values(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", None), ("a", "y")], "State string, Species string")
+    assert m.fit_categories(df, ["State", "Species"]) == {"State": ["a", "b", "c"], "Species": ["x", "y"]}
+    with pytest.raises(ValueError, match="too many categories"):
+        m.fit_categories(df, ["State", "Species"], max_values=2)
