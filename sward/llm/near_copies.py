@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sward.llm.components import connected_components
+from sward.llm.fixed_tables import summed_counts
 from sward.llm.words import shingles, text_slices, text_words
 from sward.session import checkpoint
 from sward.sources.tables import table_path
 
 #: Counters of the shingle frequency table; its size does not depend on the data.
 COUNTERS = 1 << 21
-COUNTER_PARTS = 64
 #: Shingles (plus SET_WEIGHT for each set) that one block of a neighbourhood holds.
 BLOCK_WEIGHT = 2_000_000
 SET_WEIGHT = 1_000
@@ -55,36 +55,13 @@ def _batch_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     """Order of magnitude of how often the shingles of each counter occur, over all texts."""
-    width = COUNTERS // COUNTER_PARTS
 
-    def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
-                tokens, _ = shingles(*text_words(data, offsets), size)
-                total += np.bincount(_slots(tokens), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(COUNTER_PARTS), pa.int32()),
-             pa.array([total[p * width:(p + 1) * width].tobytes() for p in range(COUNTER_PARTS)])],
-            ["part", "counts"])
-
-    def add(batches):
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                more = np.frombuffer(counts.as_buffer(), np.int64)
-                totals[part] = totals[part] + more if part in totals else more
-        if totals:
-            levels = [np.frexp(t.astype(float))[1].astype(np.uint8).tobytes() for t in totals.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(levels)],
-                                             ["part", "levels"])
-
-    rows = (texts.mapInArrow(count, "part int, counts binary").repartition(COUNTER_PARTS, "part")
-            .mapInArrow(add, "part int, levels binary").collect())
-    levels = np.zeros(COUNTERS, np.uint8)
-    for row in rows:
-        levels[row.part * width:(row.part + 1) * width] = np.frombuffer(row.levels, np.uint8)
-    return levels
+    def count(batch):
+        for _, _, data, offsets in text_slices(batch.column(0)):
+            tokens, _ = shingles(*text_words(data, offsets), size)
+            yield np.bincount(_slots(tokens), minlength=COUNTERS)
+
+    return np.frexp(summed_counts(texts, COUNTERS, count).astype(float))[1].astype(np.uint8)
 
 
 def set_profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
