@@ -4,11 +4,12 @@ Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold; the result gives every text the smallest id it can reach by links.
 
 1. Equal sets collapse to their smallest id.
-2. Linked sets must share one of their rarest shingles (a set may lack only
-   the tolerated share of its own), so each set names that many, rarest first.
-   How common a shingle is comes from a count table of fixed size over all texts.
-3. Sets of compatible size that name the same shingle fall into one
-   neighbourhood. Neighbourhoods are cut into blocks of bounded weight and
+2. A linked set may lack only a tolerated share of its shingles. So of its
+   rarest ones, that share and a few more, the few more at least must be in the
+   other set's rarest too. Each set names them. How common a shingle is comes
+   from a count table of fixed size over all texts.
+3. Sets that share too few named shingles with sets of compatible size are
+   alone. The others fall into one neighbourhood when they name the same. Neighbourhoods are cut into blocks of bounded weight and
    every pair of blocks is compared in its own task.
 4. There, similar sets form groups. A matrix keeps the union of each group's
    shingles; it bounds a set's overlap with all members at once, and only
@@ -39,6 +40,8 @@ COUNTERS = 1 << 21
 BLOCK_WEIGHT = 2_000_000
 SET_WEIGHT = 1_000
 GROUP_SETS = 32
+#: Shingles of a set for each one that it must share beyond the first.
+SHINGLES_PER_HIT = 20
 
 
 def _slots(tokens: np.ndarray) -> np.ndarray:
@@ -74,7 +77,7 @@ def set_profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
             counts, keys, bands, rare = [], [], [], []
             for tokens in _batch_sets(batch.column(1), size):
                 n = len(tokens)
-                named = n + (-percent * n // 100) + 1 if n else 0
+                named = min(n, n + (-percent * n // 100) + 1 + n // SHINGLES_PER_HIT)
                 ranked = ((levels.value[_slots(tokens)].astype(np.uint64) << np.uint64(57))
                           | (tokens >> np.uint64(7)))
                 counts.append(n)
@@ -92,7 +95,7 @@ def set_profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(profile, "id long, n long, set_key binary, band int, rare array<long>")
 
 
-def neighbourhoods(profiles: DataFrame) -> DataFrame:
+def neighbourhoods(profiles: DataFrame, percent: int) -> DataFrame:
     """(id, hood, block, other): the places where each set is compared.
 
     Sets whose sizes differ by more than the threshold allows are at least two
@@ -100,14 +103,22 @@ def neighbourhoods(profiles: DataFrame) -> DataFrame:
     """
     named = profiles.select("id", "n", "band", F.explode("rare").alias("token"))
     shared = named.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
-    places = (named.join(shared, "token")
-              .select("id", "n", "token", F.explode(F.array("band", F.col("band") + 1)).alias("place"),
-                      F.col("band").alias("own"))
-              .withColumn("node", F.xxhash64("id", "place")))
-    places = checkpoint(places)
-    stars = (places.groupBy("token", "place").agg(F.min("node").alias("b"), F.max("node").alias("top"))
-             .where("b <> top").drop("top"))
-    hoods = connected_components(places.join(stars, ["token", "place"]).select(F.col("node").alias("a"), "b"))
+    places = checkpoint(
+        named.join(shared, "token")
+        .select("id", "n", "token", F.explode(F.array("band", F.col("band") + 1)).alias("place"),
+                F.col("band").alias("own"))
+        .withColumn("node", F.xxhash64("id", "place")))
+
+    def stars(rows: DataFrame) -> DataFrame:
+        centres = (rows.groupBy("token", "place").agg(F.min("node").alias("b"), F.max("node").alias("top"))
+                   .where("b <> top").drop("top"))
+        return rows.join(centres, ["token", "place"])
+
+    least_partner = F.ceil(F.col("n") * percent / 100)
+    near = (stars(places).groupBy("node", "n").agg(F.count(F.lit(1)).alias("hits"))
+            .where(F.col("hits") >= 1 + F.floor(least_partner / SHINGLES_PER_HIT)).select("node"))
+    places = checkpoint(places.join(near, "node"))
+    hoods = connected_components(stars(places).select(F.col("node").alias("a"), "b"))
     members = (places.groupBy("node", "id", "n").agg(F.max(F.col("own") == F.col("place")).alias("native"))
                .join(hoods.withColumnRenamed("id", "node"), "node"))
     blocks = (members.groupBy("component")
@@ -205,7 +216,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     filled = profiles.where("n > 0 and id is not null")
     firsts = filled.groupBy("set_key", "n").agg(F.min("id").alias("first"))
     distinct = filled.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    hoods = neighbourhoods(distinct)
+    hoods = neighbourhoods(distinct, percent)
     placed = (texts.join(hoods, "id")
               .select("hood", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       F.col("block").alias("side"), "id", "text")
