@@ -1,4 +1,4 @@
-"""Count tables of a fixed size, summed over all tasks."""
+"""Tables of a fixed size that every task may hold: counts summed over all tasks, and flags."""
 
 from __future__ import annotations
 
@@ -7,8 +7,27 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PARTS = 64
+FLAGS = 1 << 22
+
+
+def flag_table(values: DataFrame) -> np.ndarray:
+    """FLAGS flags, set for the low bits of every value of the one column of 64-bit hashes.
+
+    ``has_flag`` is true for all these values and rarely for others, so it can
+    thin rows out before a join. With very many values it thins out less, but
+    never drops one of them.
+    """
+    flags = np.zeros(FLAGS, bool)
+    slot = F.col(values.columns[0]).bitwiseAND(F.lit(FLAGS - 1)).alias("slot")
+    flags[values.select(slot).distinct().toArrow().column(0).to_numpy()] = True
+    return flags
+
+
+def has_flag(flags: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return flags[values.view(np.int64) & (FLAGS - 1)]
 
 
 def summed_counts(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> np.ndarray:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sward.llm.components import connected_components
-from sward.llm.fixed_tables import summed_counts
+from sward.llm.fixed_tables import flag_table, has_flag, summed_counts
 from sward.llm.words import shingles, text_slices, text_words
 from sward.session import checkpoint
 from sward.sources.tables import table_path
@@ -95,14 +95,46 @@ def set_profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(profile, "id long, n long, set_key binary, band int, rare array<long>")
 
 
+def _flagged_tokens(profiles: DataFrame, flags: np.ndarray) -> DataFrame:
+    """The profiles (id, n, band, rare) with only those shingles that have a flag."""
+    shared = profiles.sparkSession.sparkContext.broadcast(flags)
+
+    def thin(batches):
+        for batch in batches:
+            rare = batch.column(3)
+            tokens = rare.flatten().to_numpy()
+            kept = has_flag(shared.value, tokens)
+            before = np.concatenate([[0], np.cumsum(kept)])
+            ends = np.concatenate([[0], np.cumsum(rare.value_lengths().to_numpy())])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.ListArray.from_arrays(before[ends].astype(np.int32), tokens[kept])],
+                batch.schema.names)
+
+    return profiles.mapInArrow(thin, profiles.schema)
+
+
+def _flagged_texts(texts: DataFrame, flags: np.ndarray) -> DataFrame:
+    """The rows (id, text) whose id has a flag."""
+    shared = texts.sparkSession.sparkContext.broadcast(flags)
+
+    def thin(batches):
+        for batch in batches:
+            kept = has_flag(shared.value, batch.column(0).to_numpy())
+            yield batch.select(["id", "text"]).filter(pa.array(kept))
+
+    return texts.select(F.xxhash64("id").alias("hash"), "id", "text").mapInArrow(thin, texts.schema)
+
+
 def neighbourhoods(profiles: DataFrame, percent: int) -> DataFrame:
     """(id, hood, block, other): the places where each set is compared.
 
     Sets whose sizes differ by more than the threshold allows are at least two
     bands apart, so each set appears in its own band and visits the next one.
     """
-    named = profiles.select("id", "n", "band", F.explode("rare").alias("token"))
-    shared = named.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
+    shared = checkpoint(profiles.select(F.explode("rare").alias("token")).groupBy("token")
+                        .agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token"))
+    named = (_flagged_tokens(profiles.select("id", "n", "band", "rare"), flag_table(shared))
+             .select("id", "n", "band", F.explode("rare").alias("token")))
     places = checkpoint(
         named.join(shared, "token")
         .select("id", "n", "token", F.explode(F.array("band", F.col("band") + 1)).alias("place"),
@@ -216,8 +248,9 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     filled = profiles.where("n > 0 and id is not null")
     firsts = filled.groupBy("set_key", "n").agg(F.min("id").alias("first"))
     distinct = filled.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    hoods = neighbourhoods(distinct, percent)
-    placed = (texts.join(hoods, "id")
+    hoods = checkpoint(neighbourhoods(distinct, percent))
+    compared = _flagged_texts(texts, flag_table(hoods.select(F.xxhash64("id"))))
+    placed = (compared.join(hoods, "id")
               .select("hood", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       F.col("block").alias("side"), "id", "text")
               .repartition("hood", "low", "high").sortWithinPartitions("hood", "low", "high"))

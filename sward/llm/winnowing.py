@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sward.llm.fixed_tables import flag_table, has_flag
 from sward.llm.words import PLAIN_WORDS, shingles, text_slices, text_words
 from sward.session import checkpoint
 from sward.sources.tables import table_path
@@ -22,15 +23,9 @@ from sward.sources.tables import table_path
 WINDOW = 10
 GRAM = 5
 REACH = WINDOW - GRAM
-#: Flags that tell which fingerprints the benchmark can have; a fixed size, so it may go to every task.
-FLAGS = 1 << 22
 _PRINTS = "array<struct<print:long,size:int,start:int,words:binary>>"
 
 
-def _flag(prints: np.ndarray) -> np.ndarray:
-    return (prints.astype(np.uint64) >> np.uint64(42)).astype(np.int64)
-
-
 def winnow(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(places, prints): the runs of GRAM words that some window of their text keeps."""
     n = len(hashes) - GRAM + 1
@@ -73,7 +68,7 @@ def _rows_of_prints(hashes, first, sizes, wanted=None):
             full = np.repeat(whole, counts)
             places, prints = places[full], prints[full]
         if wanted is not None:
-            hit = wanted[_flag(prints)]
+            hit = has_flag(wanted, prints)
             places, prints = places[hit], prints[hit]
         if not len(places):
             continue
@@ -162,9 +157,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
         .where("item_id is not null").select("item_id", F.explode("prints").alias("p"))
         .select("item_id", "p.print", "p.size", F.col("p.words").alias("item_words")).distinct())
     sizes = sorted(r.size for r in items.select(F.col("size")).distinct().collect())
-    flags = np.zeros(FLAGS, bool)
-    marked = items.select(F.shiftrightunsigned("print", 42).alias("flag")).distinct().toArrow()
-    flags[marked.column(0).to_numpy()] = True
+    flags = flag_table(items.select("print"))
     scanned = checkpoint(fingerprints(docs.select(id_col, F.col(text_col).alias("text")), [id_col], sizes, flags)
                          .withColumn("row", F.monotonically_increasing_id()))
     marks = scanned.select("row", F.explode("prints").alias("p")).select("row", "p.*")
