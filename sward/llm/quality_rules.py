@@ -25,9 +25,9 @@ TOLERATED = 0.02
 RISK = 0.05
 CUTOFFS = [0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8, 1.2]
 RATES = {
-    "symbols": F.col("n_symbols") / F.col("n_words"),
-    "marks": F.col("n_marks") / F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
+    "symbols": ("n_symbols", "n_words"),
+    "marks": ("n_marks", "n_words"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
 }
 
 
@@ -94,7 +94,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", str
 
 
 def log_binomial_tail(n: Column, k: Column, share: float) -> Column:
-    """ln P(X <= k) for X binomial over n trials with chance ``share``, exact for any n.
+    """ln P(X <= k) for X binomial over n trials with chance ``share``, for k up to the mean and any n.
 
     Walks up from P(X = 0), keeping the logarithm of the last term and the sum
     of all terms as a multiple of it, so nothing underflows.
@@ -120,7 +120,7 @@ def safe_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     labelled = (measured.where(~F.col("base_failed"))
                 .join(labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("__good"))
                       .dropDuplicates([id_col]), id_col))
-    trials = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (rate > c).alias("out"))
+    trials = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (F.try_divide(*rate) > c).alias("out"))
                                  for rule, rate in RATES.items() for c in CUTOFFS)))
     counts = (labelled.select("stratum", "__good", trials.alias("t"))
               .groupBy("stratum", "t.rule", "t.cutoff")
@@ -146,7 +146,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     measured = checkpoint(measure(docs, id_col, text_col, stratum_col))
     judged = measured.join(safe_cutoffs(measured, labels, id_col), "stratum", "left")
-    broken = [F.coalesce(rate > F.col("cutoffs")[rule], F.lit(False)) for rule, rate in RATES.items()]
+    broken = [F.coalesce(F.try_divide(*rate) > F.col("cutoffs")[rule], F.lit(False)) for rule, rate in RATES.items()]
     rejected = F.array_contains(F.array(*broken), True)
     return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected)).drop("cutoffs")
 
