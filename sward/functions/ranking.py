@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sward.session import checkpoint
+
 
 def global_rank(df: DataFrame, order_cols: list, rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
@@ -23,7 +25,9 @@ def global_rank(df: DataFrame, order_cols: list, rank_col: str = "rank",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = "__range_pid"
-    ranged = df.repartitionByRange(n, *order_cols).withColumn(pid, F.spark_partition_id())
+    # Range boundaries are sampled anew each time the exchange is planned, so the ranged
+    # rows are written once: counts and local ranks must come from the same ranges.
+    ranged = checkpoint(df.repartitionByRange(n, *order_cols).withColumn(pid, F.spark_partition_id()))
     local = ranged.withColumn(
         "__local_rank", F.row_number().over(Window.partitionBy(pid).orderBy(*order_cols)))
     counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
