@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 
 from sward.functions.columns import usable_vector
 from sward.operators import frechet as fr
+from sward.plans.regression import vector_length
 from sward.session import checkpoint, new_run_dir
 from sward.sources.tables import read_table
 
-BACKBONE_LENGTHS = {"dinov2_s": 384, "resnet18": 512}
 SCORER_DIM = 512
 
 
 def feature_drift_frechet(spark: SparkSession, base_dir: str,
                           lengths: dict[str, int] | None = None) -> DataFrame:
     """Fréchet distance between train and test vectors of each backbone."""
-    lengths = lengths or BACKBONE_LENGTHS
     fs = read_table(spark, base_dir, "feature_store")
+    if lengths is None:
+        lengths = {r.backbone: vector_length(spark, base_dir, r.backbone)
+                   for r in fs.where("features is not null").select("backbone").distinct().orderBy("backbone").collect()}
     out = None
     for backbone, d in lengths.items():
         rows = (fs.where((F.col("backbone") == backbone) & usable_vector("features", d))

@@ -333,7 +333,8 @@ def hard_vicinity_join(spark: SparkSession, base_dir: str, radius: float | None
     """
     rows = training_rows(_packed(spark, base_dir))
     if radius is None:
-        radius = vicinity_width(spark, base_dir, multiplier, end).collect()[0].kappa_hard * end
+        # Rounded, since scaling there and back can fall just short of a pair at exactly the radius.
+        radius = round(vicinity_width(spark, base_dir, multiplier, end).collect()[0].kappa_hard * end, 9)
     targets = rows.select(F.col("label").alias("target_label")).distinct()
     return vicinity_join(targets, rows, float(radius), kernel=None)
 

@@ -28,10 +28,22 @@ log = logging.getLogger("sward")
 BACKBONE_LENGTHS = {"dinov2_s": 384, "resnet18": 512}
 
 
+def vector_length(spark: SparkSession, base_dir: str, backbone: str) -> int:
+    """Values in a vector of the backbone: as declared, else the most frequent length in the store."""
+    if backbone in BACKBONE_LENGTHS:
+        return BACKBONE_LENGTHS[backbone]
+    found = (read_table(spark, base_dir, "feature_store")
+             .where((F.col("backbone") == backbone) & F.col("features").isNotNull())
+             .groupBy(F.size("features").alias("d")).count().orderBy(F.desc("count"), F.desc("d")).first())
+    if found is None:
+        raise ValueError(f"the feature store has no vector of backbone {backbone!r}")
+    return found.d
+
+
 def training_table(spark: SparkSession, base_dir: str, backbone: str = "dinov2_s",
                    spec: TargetSpec = BIOMASS) -> DataFrame:
     """Train images with single-valued base targets joined to one usable vector."""
-    d = BACKBONE_LENGTHS.get(backbone, 384)
+    d = vector_length(spark, base_dir, backbone)
     truth = truth_wide(read_table(spark, base_dir, "biomass_long"), spec)
     feats = usable_features(read_table(spark, base_dir, "feature_store"), backbone, d)
     return truth.join(feats.select("image_path", "x"), "image_path")
@@ -39,7 +51,7 @@ def training_table(spark: SparkSession, base_dir: str, backbone: str = "dinov2_s
 
 def query_table(spark: SparkSession, base_dir: str, backbone: str = "dinov2_s") -> tuple[DataFrame, DataFrame]:
     """(test images with a usable vector, test images without one)."""
-    d = BACKBONE_LENGTHS.get(backbone, 384)
+    d = vector_length(spark, base_dir, backbone)
     tests = read_table(spark, base_dir, "test_requests").select("image_path").distinct()
     feats = usable_features(read_table(spark, base_dir, "feature_store"), backbone, d)
     with_vec = tests.join(feats.select("image_path", "x"), "image_path")
@@ -130,8 +142,7 @@ def compare_models_cv(spark: SparkSession, base_dir: str, models: tuple[str, ...
                       k: int = 5) -> DataFrame:
     """Cross-validate every (model, backbone) pair on the same images and folds, ranked."""
     fs = read_table(spark, base_dir, "feature_store")
-    backbones = [r.backbone for r in fs.select("backbone").distinct().collect()
-                 if r.backbone in BACKBONE_LENGTHS]
+    backbones = [r.backbone for r in fs.select("backbone").distinct().collect()]
     tables = {b: training_table(spark, base_dir, b) for b in sorted(backbones)}
     common = None
     for t in tables.values():
@@ -224,7 +235,7 @@ def train_and_submit(spark: SparkSession, base_dir: str, model_name: str = "knn"
 
 def standardize(spark: SparkSession, base_dir: str, backbone: str = "dinov2_s") -> DataFrame:
     """Z-scores of every usable vector with statistics of the training vectors only."""
-    d = BACKBONE_LENGTHS.get(backbone, 384)
+    d = vector_length(spark, base_dir, backbone)
     feats = usable_features(read_table(spark, base_dir, "feature_store"), backbone, d)
     rows = feats.where(F.col("split").isin("train", "test"))
     scaler = fit_standardizer(rows.where(F.col("split") == "train"), "x")

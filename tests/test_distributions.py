@@ -28,7 +28,7 @@ def _usable(rows, d):
 
 def test_feature_drift_brute_force(spark, mid_dir):
     got = {r.backbone: r for r in ds.feature_drift_frechet(spark, mid_dir).collect()}
-    for backbone, d in ds.BACKBONE_LENGTHS.items():
+    for backbone, d in {"dinov2_s": 384, "resnet18": 512}.items():
         rows = duckdb.sql(f"SELECT DISTINCT image_path, features, split FROM '{mid_dir}/feature_store.parquet' "
                           f"WHERE backbone = '{backbone}'").fetchall()
         ok = [(p, f, s) for p, f, s in rows if f is not None and len(f) == d and all(v == v for v in f)]
