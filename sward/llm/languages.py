@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from sward.llm.words import text_slices, word_bounds
 from sward.sources.tables import table_path
 
-#: Labelled texts that training takes at most, chosen by a hash of the id.
+#: Labelled texts that training takes, chosen by a hash of the id, and tasks that count their trigrams.
 TRAINING_DOCS = 10_000
+TRAINING_TASKS = 16
 TRIGRAMS = 1 << 16
 SWITCH_PENALTY = 8.0
 UNDETERMINED = "und"
@@ -108,10 +109,11 @@ def best_path(scores: np.ndarray, first: np.ndarray, priors: np.ndarray) -> np.n
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     id_col: str = "doc_id") -> LanguageModel:
-    """Learn from at most TRAINING_DOCS rows that have a text, a language and an id."""
-    sample = (docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
-              .select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("draw"), text_col)
-              .orderBy("draw").limit(TRAINING_DOCS).select("lang", text_col))
+    """Learn from about TRAINING_DOCS rows that have a text, a language and an id, drawn by a hash of the id."""
+    usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
+    share = min(1.0, TRAINING_DOCS / max(1, usable.count()))
+    sample = (usable.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 31)) < share * (1 << 31))
+              .select(F.col(lang_col).cast("string").alias("lang"), text_col).repartition(TRAINING_TASKS))
 
     def count(batches):
         found: dict[str, list] = {}
