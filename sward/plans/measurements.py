@@ -58,21 +58,24 @@ def wide_observations(long: DataFrame) -> DataFrame:
         *ID_COLUMNS, *TARGETS, "year", "month", "day", "dayofyear")
 
 
-def ingest_observations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_observations(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        quarantine_dir: str | None = None) -> DataFrame:
     """Publish the wide measurement table after key and composite checks.
 
-    Every row of a conflicting key is counted and quarantined, composites
+    Every row of a conflicting key is written to a quarantine table, composites
     that disagree with their parts are reported as a warning, and the wide
     table is written clustered by image so later joins on the key read
     sorted files. The returned frame reads the written table back.
     """
     long = _long(spark, base_dir)
     clean, conflicts = conflict_free(long)
-    n_conflict_rows = (long.join(conflicts.select("image_path", "target_name"),
-                                 ["image_path", "target_name"], "left_semi").count())
+    quarantine_dir = quarantine_dir or new_run_dir(spark, "observations_quarantine")
+    (long.join(conflicts.select("image_path", "target_name"), ["image_path", "target_name"], "left_semi")
+     .select(long.columns).write.mode("errorifexists").parquet(quarantine_dir))
+    n_conflict_rows = spark.read.parquet(quarantine_dir).count()
     if n_conflict_rows:
-        log.warning("quarantined %d rows of conflicting (image_path, target_name) keys",
-                    n_conflict_rows)
+        log.warning("%d rows of conflicting (image_path, target_name) keys are quarantined in %s",
+                    n_conflict_rows, quarantine_dir)
     wide = pivot_wide(clean, ID_COLUMNS, TARGETS).withColumns(date_parts("Sampling_Date")).select(
         *ID_COLUMNS, *TARGETS, "year", "month", "day", "dayofyear")
     out_dir = out_dir or new_run_dir(spark, "observations_wide")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sward.plans import measurements as m
+from sward.sources.tables import LONG_OBSERVATIONS
 from tests.oracle import assert_same_rows
 
 ORACLES = [
@@ -48,6 +49,16 @@ def test_ingest_writes_and_reads_back(spark, small_dir):
     assert out.select("image_path").distinct().count() <= out.count()
 
 
+def test_ingest_keeps_conflicting_rows_in_quarantine(spark, scratch):
+    # Made-up measurements: one key with two values, one of them stored twice, and a clean key.
+    rows = [("i__a", "i", "2020-1-1", "NSW", "x", 0.5, 1.0, "GDM_g", v) for v in (1.0, 2.0, 2.0)]
+    rows.append(("j__a", "j", "2020-1-1", "NSW", "x", 0.5, 1.0, "GDM_g", 3.0))
+    spark.createDataFrame(rows, LONG_OBSERVATIONS).write.parquet(scratch + "/biomass_long.parquet")
+    m.ingest_observations(spark, scratch, quarantine_dir=scratch + "/quarantine")
+    kept = spark.read.parquet(scratch + "/quarantine")
+    assert sorted((r.image_path, r.target) for r in kept.collect()) == [("i", 1.0), ("i", 2.0), ("i", 2.0)]
+
+
 def test_duplicate_keys_counts_every_row(spark):
     # A made-up long table: one key twice with equal rows, one key with two values.
     rows = [("a", "t", 1.0), ("a", "t", 1.0), ("b", "t", 1.0), ("b", "t", None), ("c", "t", 2.0)]
