@@ -50,10 +50,18 @@ def feature_drift_frechet(spark: SparkSession, base_dir: str,
 
 
 def _scorer_sets(spark, base_dir, dim):
-    s = read_table(spark, base_dir, "scorer_outputs").distinct().where(usable_vector("embedding", dim))
-    real = s.where((F.col("source") == "real") & F.col("label_assigned").isNotNull())
-    gen = s.where(F.col("source") == "generated")
-    return real, gen
+    """Real and generated images, one row each.
+
+    Of several usable rows of an image the greatest counts, compared by
+    assigned label, predicted label, sample number and embedding in turn.
+    """
+    s = read_table(spark, base_dir, "scorer_outputs").where(
+        usable_vector("embedding", dim)
+        & ((F.col("source") == "generated") | (F.col("source") == "real") & F.col("label_assigned").isNotNull()))
+    values = ["label_assigned", "label_pred", "sample_no", "embedding"]
+    one = s.groupBy("source", "model", "image_key").agg(F.max(F.struct(*values)).alias("v")).select(
+        "source", "model", "image_key", "v.*")
+    return one.where(F.col("source") == "real"), one.where(F.col("source") == "generated")
 
 
 def _label_moments(spark, base_dir, dim):
