@@ -140,9 +140,10 @@ def latest_file_versions(files: DataFrame) -> DataFrame:
     """Keep the newest version of every uploaded path.
 
     A version is one (path, modification_time); equal pairs are copies. The
-    newest row per path is picked with ``max_by`` over a struct so the
-    aggregation stays a hash aggregate with map-side partials, and a path
-    uploaded many times never collects its versions into one list.
+    newest row per path is picked with ``max_by`` over a struct, which combines
+    map-side, so a path uploaded many times never collects its versions into
+    one list. All columns given move through the shuffle: derive what is needed
+    from file contents first and leave the contents out.
     """
     cols = [c for c in files.columns if c != "path"]
     latest = files.groupBy("path").agg(

@@ -153,3 +153,15 @@ def test_feature_store_resumes(spark, mid_dir, scratch):
     assert len({k for k, _ in rows_a}) == len(rows_a)
     assert spark.read.parquet(store).count() == len(rows_a)
     assert all(len(f) == 16 for _, f in rows_a)
+
+
+def test_supplied_network_needs_an_id(spark, small_dir):
+    with pytest.raises(ValueError):
+        ims.build_feature_store(spark, small_dir, network=lambda: None)
+
+
+def test_contents_stay_out_of_the_version_shuffle(spark, mid_dir, capsys):
+    ims.missing_images(spark, mid_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    moved = [part for part in plan.split("\n\n") if " Exchange" in part.split("\n")[0]]
+    assert moved and not any("content#" in part for part in moved)
