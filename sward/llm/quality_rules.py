@@ -2,17 +2,26 @@
 
 A rule rejects a document when a rate (symbols, marks or repeated lines)
 exceeds a cutoff. Cutoffs are picked separately for each stratum (language) on
-labelled documents: a cutoff may be used only if the exact binomial bound on
-its share of rejected good documents stays below the tolerated share, at a
-confidence corrected for all cutoffs that were looked at. Of those, the one
-that rejects most bad documents is taken. Everything is DataFrame expressions.
+labelled documents. Every choice of rules is a chain of cutoffs that is walked
+from the loosest on, for as long as the exact binomial bound on the share of
+good documents that its rules reject together stays below the tolerated share.
+Cutoffs that reject no further bad document are passed over; as only bad
+documents decide on that, the order of the tests does not depend on the good
+ones, and the risk is split over the chains alone. Of all proven cutoffs those
+that reject most bad documents are taken.
+
+Strata with too few good labelled documents to prove anything take the cutoffs
+proven on all strata together. For them the guarantee is weaker: it bounds the
+rejected share of all good documents, not that of their own. Everything is
+DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sward.session import checkpoint
@@ -29,6 +38,10 @@ RATES = {
     "marks": ("n_marks", "n_words"),
     "repeated_lines": ("n_dup_lines", "n_lines"),
 }
+#: Every choice of rules.
+CHAINS = [list(rules) for n in range(1, len(RATES) + 1) for rules in combinations(RATES, n)]
+#: Good labelled documents from which a stratum can prove a cutoff that rejects none of them.
+LEAST_GOOD = math.ceil(math.log(RISK / len(CHAINS)) / math.log1p(-TOLERATED))
 
 
 def _let(value: Column, body) -> Column:
@@ -110,31 +123,50 @@ def log_binomial_tail(n: Column, k: Column, share: float) -> Column:
     return F.aggregate(steps, start, step, lambda state: state["last"] + F.ln(state["sum"]))
 
 
+def _proven_cutoffs(levels: DataFrame) -> DataFrame:
+    """(stratum, cutoffs) from counts n by stratum, good and the highest cutoff that each rate exceeds."""
+    trials = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (F.col(rule) >= c).alias("out"))
+                                 for rule in RATES for c in CUTOFFS)))
+    alone = (levels.where("not good").select("stratum", "n", trials.alias("t")).where("t.out")
+             .groupBy("stratum", "t.rule", "t.cutoff").agg(F.sum("n").alias("bad_out")))
+    loosest = F.max("cutoff").over(Window.partitionBy("stratum", "rule", "bad_out"))
+    steps = (alone.withColumn("used", loosest).groupBy("stratum", F.col("cutoff").alias("step"))
+             .agg(F.map_from_entries(F.collect_list(F.struct("rule", "used"))).alias("used")))
+    chains = (steps.withColumn("chain", F.explode(F.lit(CHAINS)))
+              .withColumn("cutoffs", F.map_filter("used", lambda rule, _: F.array_contains("chain", rule))))
+    out = F.array_contains(F.array(*(F.coalesce(F.col(rule) >= F.col("cutoffs")[rule], F.lit(False)) for rule in RATES)), True)
+    total = lambda rows: F.sum(F.when(rows, F.col("n")).otherwise(0))
+    tested = (levels.join(chains, "stratum").groupBy("stratum", "chain", "step")
+              .agg(F.first("cutoffs").alias("cutoffs"), total(F.col("good")).alias("good"),
+                   total(F.col("good") & out).alias("good_out"), total(~F.col("good") & out).alias("bad_out")))
+    safe = F.when(F.col("good_out") < TOLERATED * F.col("good"),
+                  log_binomial_tail(F.col("good"), F.col("good_out"), TOLERATED) <= math.log(RISK / len(CHAINS))).otherwise(False)
+    so_far = Window.partitionBy("stratum", "chain").orderBy(F.desc("step"))
+    return (tested.withColumn("safe", safe).withColumn("safe", F.min("safe").over(so_far))
+            .where(F.col("safe") & (F.col("bad_out") > 0)).groupBy("stratum")
+            .agg(F.max_by("cutoffs", F.struct("bad_out", -F.col("good_out"), "step", -F.size("chain"), "chain")).alias("cutoffs")))
+
+
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                  label_col: str = "quality") -> DataFrame:
-    """(stratum, cutoffs map<rule, cutoff>) from labelled rows that pass the base rules.
+    """(stratum, cutoffs map<rule, cutoff>) for every stratum, from labelled rows that pass the base rules.
 
-    A stratum with too few good labelled documents to prove any cutoff, or
-    where no safe cutoff rejects a bad one, has no row: its rules stay off.
+    Strata with fewer than LEAST_GOOD good labelled documents have the cutoffs
+    of all strata together. Where no safe cutoff rejects a bad document,
+    ``cutoffs`` is null: the rules stay off.
     """
     labelled = (measured.where(~F.col("base_failed"))
-                .join(labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("__good"))
+                .join(labels.where(F.col(label_col).isNotNull()).select(id_col, (F.col(label_col) == 1).alias("good"))
                       .dropDuplicates([id_col]), id_col))
-    trials = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (F.try_divide(*rate) > c).alias("out"))
-                                 for rule, rate in RATES.items() for c in CUTOFFS)))
-    counts = (labelled.select("stratum", "__good", trials.alias("t"))
-              .groupBy("stratum", "t.rule", "t.cutoff")
-              .agg(F.count_if(F.col("__good") == 1).alias("good"),
-                   F.count_if((F.col("__good") == 1) & F.col("t.out")).alias("good_out"),
-                   F.count_if((F.col("__good") != 1) & F.col("t.out")).alias("bad_out")))
-    tried = counts.agg(F.count(F.lit(1)).alias("tried"))
-    share = TOLERATED / len(RATES)
-    safe = (counts.where((F.col("bad_out") > 0) & (F.col("good_out") < share * F.col("good")))
-            .crossJoin(tried)
-            .where(log_binomial_tail(F.col("good"), F.col("good_out"), share) <= F.ln(F.lit(RISK) / F.col("tried"))))
-    best = safe.groupBy("stratum", "rule").agg(
-        F.max_by("cutoff", F.struct("bad_out", -F.col("good_out"), "cutoff")).alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    exceeded = [F.greatest(*(F.when(F.try_divide(*rate) > c, c) for c in CUTOFFS)).alias(rule)
+                for rule, rate in RATES.items()]
+    levels = checkpoint(labelled.select("stratum", "good", *exceeded).groupBy("stratum", "good", *RATES)
+                        .agg(F.count(F.lit(1)).alias("n")))
+    pooled = _proven_cutoffs(levels.withColumn("stratum", F.lit(""))).agg(F.first("cutoffs").alias("pooled"))
+    large = levels.where("good").groupBy("stratum").agg(F.sum("n").alias("n_good")).where(F.col("n_good") >= LEAST_GOOD)
+    return (measured.select("stratum").distinct().join(large, "stratum", "left")
+            .join(_proven_cutoffs(levels), "stratum", "left").crossJoin(pooled)
+            .select("stratum", F.when(F.col("n_good").isNull(), F.col("pooled")).otherwise(F.col("cutoffs")).alias("cutoffs")))
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

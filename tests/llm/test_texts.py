@@ -82,14 +82,29 @@ def test_binomial_tail(spark):
         assert tail == pytest.approx(max(logs) + math.log(sum(math.exp(x - max(logs)) for x in logs)), abs=1e-6)
 
 
-def test_rules_reject_symbols_only_where_it_is_proven_safe(spark):
+def test_rules_reject_symbols_where_it_is_proven_safe(spark):
     good = "plain words without any of these marks stand here in number {}"
     bad = "### *** $$$ ### with *** some $$$ signs ### in number {}"
     rows = [(i, (bad if i % 5 == 0 else good).format(i), "aa" if i < 4000 else None) for i in range(4100)]
     docs = spark.createDataFrame([*rows, (9001, None, "aa"), (9002, "", "aa")], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(4100)], "doc_id long, quality int")
     kept = {r.doc_id: r.kept for r in judge(docs, labels).collect()}
-    assert kept == {i: i % 5 != 0 or i >= 4000 for i in range(4100)} | {9001: False, 9002: False}
+    assert kept == {i: i % 5 != 0 for i in range(4100)} | {9001: False, 9002: False}
+
+
+def test_rules_need_few_labels_and_spare_strata_where_symbols_are_good(spark):
+    plain = "plain words without any of these marks stand here in number {}"
+    signs = "### *** $$$ ### with *** some $$$ signs ### in number {}"
+    # Made-up labels: symbols are bad in "aa" and "cc" (too few labels of its own), good in "bb".
+    rows = [(i, (signs if i % 5 == 0 else plain).format(i), "aa" if i < 400 else "cc") for i in range(420)]
+    rows += [(i, signs.format(i), "bb") for i in range(1000, 1300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    apart = docs.where("lang <> 'cc'")
+    labels = spark.createDataFrame([(i, int(i >= 1000 or i % 5 != 0)) for i, *_ in rows], "doc_id long, quality int")
+    assert {r.doc_id: r.kept for r in judge(apart, labels).collect()} == {
+        i: i >= 1000 or i % 5 != 0 for i, _, lang in rows if lang != "cc"}
+    alike = docs.where("lang <> 'bb'")
+    assert {r.doc_id: r.kept for r in judge(alike, labels).collect()} == {i: i % 5 != 0 for i in range(420)}
 
 
 def test_languages(spark):
