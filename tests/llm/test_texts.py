@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import textwrap
 
 import pytest
 import sentencepiece
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from sward.llm.class_model import score_texts
 from sward.llm.languages import label_languages, learn_languages
-from sward.llm.licenses import NOTICES, find_licenses
+from sward.llm.licenses import HEADERS, NOTICES, find_licenses, license_templates
 from sward.llm.pieces import MODEL_FILE, decode_pieces, encode_pieces, read_model
 from sward.llm.quality_rules import judge, log_binomial_tail
 from sward.llm.token_counts import count_tokens, read_definition
@@ -72,6 +73,24 @@ def test_licenses(spark):
         1: (["MIT"], 1.0), 2: ([], 0.0), 3: ([], 0.0), 4: ([], 0.0), 5: (["CC-BY-NC-4.0"], 1.0)}
 
 
+def test_licenses_across_lines_inside_sentences_and_in_full(spark):
+    wrap = lambda text, width: "\n".join(f" * {line}" for line in textwrap.wrap(text, width))
+    gpl = next(text for name, text in HEADERS if name == "GPL-3.0-or-later")
+    full = dict(license_templates()[len(NOTICES + HEADERS):])
+    mit = next(text for name, text in NOTICES if name == "MIT" and "hereby" in text)
+    rows = [(1, "int x;\n" + wrap(mit, 40) + "\nint main() { return 0; }"),
+            (2, "This tool reads tables and writes them again. Released under the MIT License. Have fun with it."),
+            (3, "#include <a.h>\n" + wrap(gpl, 60) + "\nint y;"),
+            (4, "Copyright 2020 Some Person\n\n" + full["GPL-3.0-only"]), (5, full["Apache-2.0"] + "\n" + full["MIT"]),
+            (6, "Text: Licensed under CC BY-SA 4.0. Code: This work is licensed under the GNU General Public License, version 2."),
+            (7, full["CC-BY-4.0"])]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"),
+                          spark.createDataFrame(license_templates(), "license string, text string"))
+    assert {r.doc_id: r.licenses for r in found.collect()} == {
+        1: ["MIT"], 2: ["MIT"], 3: ["GPL-3.0-or-later"], 4: ["GPL-3.0-only"], 5: ["Apache-2.0", "MIT"],
+        6: ["CC-BY-SA-4.0", "GPL-2.0-only"], 7: ["CC-BY-4.0"]}
+
+
 def test_binomial_tail(spark):
     rows = [(n, k) for n in (1, 10, 400, 90_000) for k in (0, 1, 4, 300, 900) if k <= max(1, n * 0.01)]
     found = spark.createDataFrame(rows, "n long, k long").select(
