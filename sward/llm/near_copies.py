@@ -1,7 +1,8 @@
 """Exact similarity join of texts on word shingles, through a token-group matrix.
 
 Two texts link when the Jaccard similarity of their shingle sets reaches a
-threshold; the result gives every text the smallest id it can reach by links.
+threshold; the result gives every text the number of its links and the smallest
+id it can reach by them.
 
 1. Equal sets collapse to their smallest id.
 2. A linked set may lack only a tolerated share of its shingles. So of its
@@ -14,6 +15,8 @@ threshold; the result gives every text the smallest id it can reach by links.
 4. There, similar sets form groups. A matrix keeps the union of each group's
    shingles; it bounds a set's overlap with all members at once, and only
    groups whose bound reaches the threshold are opened and compared exactly.
+   Links are counted there, so their number may grow with the square of a
+   group of near copies, but not the rows that leave the task.
 
 Nothing is dropped: steps 2 to 4 only leave out pairs that cannot link.
 """
@@ -126,10 +129,11 @@ def _flagged_texts(texts: DataFrame, flags: np.ndarray) -> DataFrame:
 
 
 def neighbourhoods(profiles: DataFrame, percent: int) -> DataFrame:
-    """(id, hood, block, other): the places where each set is compared.
+    """(id, hood, block, native, other): the places where each set is compared.
 
     Sets whose sizes differ by more than the threshold allows are at least two
-    bands apart, so each set appears in its own band and visits the next one.
+    bands apart, so each set appears in its own band, where it is native, and
+    visits the next one. Two sets meet exactly once with one of them native.
     """
     shared = checkpoint(profiles.select(F.explode("rare").alias("token")).groupBy("token")
                         .agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token"))
@@ -159,15 +163,18 @@ def neighbourhoods(profiles: DataFrame, percent: int) -> DataFrame:
               .where("native").drop("native"))
     return (members.join(blocks, "component")
             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-            .select("id", F.col("component").alias("hood"), "block",
+            .select("id", F.col("component").alias("hood"), "block", "native",
                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
 
 
-def group_matrix_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs (i, j) that join the linked sets of one block pair into their components.
+def group_matrix_links(sets: list[np.ndarray], sides: np.ndarray, native: np.ndarray, copies: np.ndarray,
+                       percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """(joins, links) of one block pair.
 
-    With two sides only sets of different sides are compared. A set that is
-    already joined with a member is not compared with it again.
+    ``joins`` are pairs (i, j) that join the linked sets into their components,
+    ``links`` the number of texts that each set links with, where a set stands
+    for as many texts as it has ``copies``. With two sides only sets of
+    different sides are compared, and two sets that are both not native never.
     """
     sizes = np.array([len(s) for s in sets])
     _, local, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -183,7 +190,10 @@ def group_matrix_links(sets: list[np.ndarray], sides: np.ndarray, percent: int)
             matrix[tokens[i], g] = True
     smallest = np.array([sizes[members].min() for members in groups])
     two_sided = sides.min() != sides.max()
+    flat = [np.concatenate([tokens[j] for j in members]) for members in groups]
+    bounds = [np.cumsum([0, *(len(tokens[j]) for j in members)]) for members in groups]
     root = np.arange(len(sets))
+    joins, links = [], np.zeros(len(sets), np.int64)
     seen = np.zeros(len(matrix), bool)
     for place, i in enumerate(order):
         own = place // GROUP_SETS
@@ -192,53 +202,66 @@ def group_matrix_links(sets: list[np.ndarray], sides: np.ndarray, percent: int)
         seen[tokens[i]] = True
         for g in open_groups:
             members = groups[g] if g < own else groups[g][:place - own * GROUP_SETS]
-            for j in members:
-                if root[i] == root[j] or two_sided and sides[i] == sides[j]:
-                    continue
-                if min(sizes[i], sizes[j]) * 100 < percent * max(sizes[i], sizes[j]):
-                    continue
-                common = int(seen[tokens[j]].sum())
-                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+            common = np.diff(np.concatenate([[0], np.cumsum(seen[flat[g]])])[bounds[g][:len(members) + 1]])
+            linked = 100 * common >= percent * (sizes[i] + sizes[members] - common)
+            linked &= native[i] | native[members]
+            if two_sided:
+                linked &= sides[members] != sides[i]
+            partners = members[linked]
+            links[i] += copies[partners].sum()
+            links[partners] += copies[i]
+            for j in partners[root[partners] != root[i]]:
+                if root[i] != root[j]:
                     root[root == root[i]] = root[j]
-                    yield int(i), int(j)
+                    joins.append((int(i), int(j)))
         seen[tokens[i]] = False
+    return joins, links
 
 
 def compare_blocks(placed: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) from rows (hood, low, high, side, id, text) that are sorted by block pair."""
+    """(a, b, links) from rows (hood, low, high, side, native, copies, id, text) that are sorted by block pair.
+
+    Rows with different ids join components; those with a = b hold the number
+    of links that this text has in one block pair.
+    """
 
     def compare(batches):
-        key, ids, sets, sides = None, [], [], []
+        key, ids, rest, sets = None, [], [], []
 
-        def links():
-            pairs = list(group_matrix_links(sets, np.array(sides), percent)) if len(sets) > 1 else []
+        def found():
+            joins, links = (group_matrix_links(sets, *(np.array(x) for x in zip(*rest)), percent) if len(sets) > 1
+                            else ([], np.zeros(len(sets), np.int64)))
+            some = np.flatnonzero(links)
+            own = [ids[i] for i in some]
             return pa.RecordBatch.from_arrays(
-                [pa.array([ids[i] for i, _ in pairs], pa.int64()), pa.array([ids[j] for _, j in pairs], pa.int64())],
-                ["a", "b"])
+                [pa.array([ids[i] for i, _ in joins] + own, pa.int64()),
+                 pa.array([ids[j] for _, j in joins] + own, pa.int64()),
+                 pa.array([0] * len(joins) + links[some].tolist(), pa.int64())], ["a", "b", "links"])
 
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in range(5)), _batch_sets(batch.column(5), size))
-            for hood, low, high, side, row_id, tokens in rows:
+            rows = zip(*(batch.column(c).to_pylist() for c in range(7)), _batch_sets(batch.column(7), size))
+            for hood, low, high, side, native, copies, row_id, tokens in rows:
                 if key != (hood, low, high):
                     if ids:
-                        yield links()
-                    key, ids, sets, sides = (hood, low, high), [], [], []
+                        yield found()
+                    key, ids, rest, sets = (hood, low, high), [], [], []
                 ids.append(row_id)
+                rest.append((side, native, copies))
                 sets.append(tokens)
-                sides.append(side)
         if ids:
-            yield links()
+            yield found()
 
-    return placed.mapInArrow(compare, "a long, b long")
+    return placed.mapInArrow(compare, "a long, b long, links long")
 
 
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """(id_col, n_shingles, component_id) for every row of ``docs``.
+    """(id_col, n_shingles, component_id, n_links) for every row of ``docs``.
 
     Texts are lower-cased (A-Z) and split at ASCII white space; a text with
     fewer than ``shingle_words`` words is one shingle. Two texts link when
-    100 * shared shingles >= ``percent`` * all their shingles. Null, empty and
+    100 * shared shingles >= ``percent`` * all their shingles; ``n_links`` is the
+    number of other ids that a text links with, equal texts included. Null, empty and
     blank texts have no shingle and link with nothing. Ids are integers; rows
     that repeat an id are returned as often as they come, rows without an id
     get no component. Other columns are ignored.
@@ -246,23 +269,27 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = checkpoint(set_profiles(texts, shingle_words, percent))
     filled = profiles.where("n > 0 and id is not null")
-    firsts = filled.groupBy("set_key", "n").agg(F.min("id").alias("first"))
+    firsts = filled.groupBy("set_key", "n").agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies"))
     distinct = filled.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
     hoods = checkpoint(neighbourhoods(distinct, percent))
     compared = _flagged_texts(texts, flag_table(hoods.select(F.xxhash64("id"))))
-    placed = (compared.join(hoods, "id")
+    placed = (compared.join(hoods.join(firsts.select(F.col("first").alias("id"), "copies"), "id"), "id")
               .select("hood", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      F.col("block").alias("side"), "id", "text")
+                      F.col("block").alias("side"), "native", "copies", "id", "text")
               .repartition("hood", "low", "high").sortWithinPartitions("hood", "low", "high"))
-    components = connected_components(compare_blocks(placed, shingle_words, percent))
-    classes = (firsts.join(components.withColumnRenamed("id", "first"), "first", "left")
-               .select("set_key", "n", F.coalesce("component", "first").alias("component")))
+    found = checkpoint(compare_blocks(placed, shingle_words, percent))
+    links = found.where("a = b").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+    components = connected_components(found.select("a", "b")).withColumnRenamed("id", "first")
+    classes = (firsts.join(components.join(links, "first"), "first", "left")
+               .select("set_key", "n", F.coalesce("component", "first").alias("component"),
+                       (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
     return (profiles.join(classes, ["set_key", "n"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id")))
+                    F.coalesce("component", "id").alias("component_id"),
+                    F.when(F.col("id").isNotNull(), F.coalesce("links", F.lit(0))).alias("n_links")))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classes of near copies among all documents: four-word shingles, 85 percent in common."""
+    """Classes and numbers of near copies among all documents: four-word shingles, 85 percent in common."""
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
     return near_copy_classes(documents, shingle_words=4, percent=85)

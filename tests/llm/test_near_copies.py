@@ -32,6 +32,12 @@ def _classes(rows, size, percent):
     return {i: (len(s), find(i)) for i, s in sets.items()}
 
 
+def _links(rows, size, percent):
+    sets = {i: _shingles(t, size) for i, t, *_ in rows}
+    return {a: sum(a != b and bool(sets[a] & sets[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+                   for b in sets) for a in sets}
+
+
 def test_matches_all_pairs(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(400)]
@@ -44,6 +50,15 @@ def test_matches_all_pairs(spark):
     for size, percent in ((4, 85), (5, 80)):
         found = near_copy_classes(spark.createDataFrame(rows, SCHEMA), shingle_words=size, percent=percent).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _classes(rows, size, percent)
+        assert {r.doc_id: r.n_links for r in found} == _links(rows, size, percent)
+
+
+def test_links_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("sward.llm.near_copies.BLOCK_WEIGHT", 20_000)
+    base = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*base[:60 + i % 40], f"x{i // 2}"]), 1, 1) for i in range(120)]
+    found = near_copy_classes(spark.createDataFrame(rows, SCHEMA), shingle_words=4, percent=85).collect()
+    assert {r.doc_id: r.n_links for r in found} == _links(rows, 4, 85)
 
 
 def test_empty_table(spark):
