@@ -86,6 +86,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a frame as Parquet in the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint``, but rows are written once, by one job,
+    and take the space of compressed columns.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and reports."""
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
