@@ -99,25 +99,28 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     rounds = []
     while not live.isEmpty():
         rounds.append(live)
-        raked = (live.where("kids = 0 and up_conv is not null").groupBy(*PARENT)
-                 .agg(F.count(F.lit(1)).alias("gone"),
-                      *[F.sum(F.col(v) + F.col(f"lift_{v}")).alias(f"got_{v}") for v in values])
-                 .toDF(*NODE, "gone", *[f"got_{v}" for v in values]))
-        rest = live.where("kids > 0").join(raked, NODE, "left").select(
-            *NODE, *PARENT, *[(F.col(v) + F.coalesce(f"got_{v}", F.lit(0))).alias(v) for v in values], *lifts,
-            (F.col("kids") - F.coalesce("gone", F.lit(0))).alias("kids"))
+        pending = F.col("kids") > 0
+        below = (live.where("up_conv is not null").groupBy(*PARENT)
+                 .agg(F.count_if(pending).alias("left"), F.min(F.when(pending, F.struct(*NODE))).alias("child"),
+                      *[F.sum(F.when(~pending, F.col(v) + F.col(f"lift_{v}")).otherwise(0)).alias(f"got_{v}")
+                        for v in values])
+                 .toDF(*NODE, "left", "child", *[f"got_{v}" for v in values]))
+        rest = live.where(pending).join(below, NODE).select(
+            *NODE, *PARENT, *[(F.col(v) + F.col(f"got_{v}")).alias(v) for v in values], *lifts,
+            F.col("left").alias("kids"), "child")
         bit = 1 << (len(rounds) - 1) % bits
         chained = F.coalesce((F.col("kids") == 1) & (F.col("depth").bitwiseAND(bit) > 0)
                              & (F.col("up_depth").bitwiseAND(bit) == 0), F.lit(False))
+        # Joined by the child, which is one row on both sides, however many children a parent has.
         out = rest.where(chained).select(
-            *[F.col(a).alias(b) for a, b in zip(NODE, PARENT)], *[F.col(c).alias(f"far_{c}") for c in PARENT],
-            *[F.col(v).alias(f"own_{v}") for v in values], *[F.col(c).alias(f"far_{c}") for c in lifts])
+            "child.*", *[F.col(c).alias(n) for c, n in zip(NODE, ("via_conv", "via_depth"))],
+            *[F.col(c).alias(f"far_{c}") for c in (*PARENT, *lifts)], *[F.col(v).alias(f"own_{v}") for v in values])
         was_out = F.col("far_up_depth").isNotNull()
-        live = stored(rest.where(~chained).join(out, PARENT, "left").select(
+        live = stored(rest.where(~chained).join(out, NODE, "left").select(
             *NODE, *[F.when(was_out, F.col(f"far_{c}")).otherwise(F.col(c)).alias(c) for c in PARENT], *values,
             *[F.when(was_out, F.col(c) + F.col(f"own_{v}") + F.col(f"far_{c}")).otherwise(F.col(c)).alias(c)
               for v, c in zip(values, lifts)], "kids",
-            *[F.when(was_out, F.col(c)).alias(n) for c, n in zip(PARENT, ("out_conv", "out_depth"))],
+            F.col("via_conv").alias("out_conv"), F.col("via_depth").alias("out_depth"),
             *[F.when(was_out, F.col(f"lift_{v}") + F.col(f"own_{v}")).alias(f"out_{v}") for v in values]))
     known = [r.where("kids = 0").select(*NODE, *values) for r in rounds]
     for number in range(len(rounds) - 1, 0, -1):
