@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sward.session import checkpoint
+from sward.session import stored
 
 
 def _finished(edges: DataFrame) -> bool:
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     needs grouped minima and joins, so a node with very many links is
     pre-aggregated and its join can be split. An empty table gives none.
     """
-    edges = checkpoint(links.where("a <> b")
+    edges = stored(links.where("a <> b")
                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _finished(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -36,6 +36,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
-        edges = checkpoint(small)
+        edges = stored(small)
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

@@ -10,24 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARTS = 64
-FLAGS = 1 << 22
+#: Bounds of a flag table, which takes one bit for each flag (16 MB at most).
+LEAST_FLAGS, MOST_FLAGS = 1 << 22, 1 << 27
+FLAGS_PER_VALUE = 8
 
 
 def flag_table(values: DataFrame) -> np.ndarray:
-    """FLAGS flags, set for the low bits of every value of the one column of 64-bit hashes.
+    """Flags, one bit each, set for the low bits of every value of the one column of 64-bit hashes.
 
     ``has_flag`` is true for all these values and rarely for others, so it can
-    thin rows out before a join. With very many values it thins out less, but
-    never drops one of them.
+    thin rows out before a join. The table grows with the number of values up to
+    MOST_FLAGS; beyond, it thins out less, but never drops one of the values.
     """
-    flags = np.zeros(FLAGS, bool)
-    slot = F.col(values.columns[0]).bitwiseAND(F.lit(FLAGS - 1)).alias("slot")
-    flags[values.select(slot).distinct().toArrow().column(0).to_numpy()] = True
+    wanted = FLAGS_PER_VALUE * values.count()
+    size = min(max(LEAST_FLAGS, 1 << wanted.bit_length()), MOST_FLAGS)
+    slot = F.col(values.columns[0]).bitwiseAND(F.lit(size - 1))
+    words = values.select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(63).cast("int").alias("bit")).groupBy(
+        "word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    flags = np.zeros(size >> 6, np.uint64)
+    flags[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     return flags
 
 
 def has_flag(flags: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return flags[values.view(np.int64) & (FLAGS - 1)]
+    slots = values.view(np.uint64) & np.uint64(64 * len(flags) - 1)
+    return (flags[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def summed_counts(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> np.ndarray:

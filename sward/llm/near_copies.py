@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from sward.llm.components import connected_components
 from sward.llm.fixed_tables import flag_table, has_flag, summed_counts
 from sward.llm.words import shingles, text_slices, text_words
-from sward.session import checkpoint
+from sward.session import stored
 from sward.sources.tables import table_path
 
 #: Counters of the shingle frequency table; its size does not depend on the data.
@@ -116,16 +116,26 @@ def _flagged_tokens(profiles: DataFrame, flags: np.ndarray) -> DataFrame:
     return profiles.mapInArrow(thin, profiles.schema)
 
 
-def _flagged_texts(texts: DataFrame, flags: np.ndarray) -> DataFrame:
-    """The rows (id, text) whose id has a flag."""
-    shared = texts.sparkSession.sparkContext.broadcast(flags)
+def _by_flag(rows: DataFrame, flags: np.ndarray, flagged: bool) -> DataFrame:
+    """The rows (id, ...) whose id has a flag, or those whose id has none."""
+    shared, names = rows.sparkSession.sparkContext.broadcast(flags), rows.columns
 
     def thin(batches):
         for batch in batches:
-            kept = has_flag(shared.value, batch.column(0).to_numpy())
-            yield batch.select(["id", "text"]).filter(pa.array(kept))
+            kept = has_flag(shared.value, batch.column(0).to_numpy()) == flagged
+            yield batch.select(names).filter(pa.array(kept))
 
-    return texts.select(F.xxhash64("id").alias("hash"), "id", "text").mapInArrow(thin, texts.schema)
+    return rows.select(F.xxhash64("id").alias("hash"), *names).mapInArrow(thin, rows.schema)
+
+
+def _first_of_each(filled: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows of ``filled`` that stand for their set; only rows that may be copies move to find out."""
+    copies = (filled.select("id", "set_key", "n").join(firsts.where("copies > 1"), ["set_key", "n"])
+              .where("id <> first").select(F.xxhash64("id")))
+    flags = flag_table(copies)
+    rows = filled.select("id", "n", "band", "rare")
+    unsure = _by_flag(rows, flags, True).join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+    return _by_flag(rows, flags, False).union(unsure)
 
 
 def neighbourhoods(profiles: DataFrame, percent: int) -> DataFrame:
@@ -135,11 +145,11 @@ def neighbourhoods(profiles: DataFrame, percent: int) -> DataFrame:
     bands apart, so each set appears in its own band, where it is native, and
     visits the next one. Two sets meet exactly once with one of them native.
     """
-    shared = checkpoint(profiles.select(F.explode("rare").alias("token")).groupBy("token")
+    shared = stored(profiles.select(F.explode("rare").alias("token")).groupBy("token")
                         .agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token"))
     named = (_flagged_tokens(profiles.select("id", "n", "band", "rare"), flag_table(shared))
              .select("id", "n", "band", F.explode("rare").alias("token")))
-    places = checkpoint(
+    places = stored(
         named.join(shared, "token")
         .select("id", "n", "token", F.explode(F.array("band", F.col("band") + 1)).alias("place"),
                 F.col("band").alias("own"))
@@ -153,7 +163,7 @@ def neighbourhoods(profiles: DataFrame, percent: int) -> DataFrame:
     least_partner = F.ceil(F.col("n") * percent / 100)
     near = (stars(places).groupBy("node", "n").agg(F.count(F.lit(1)).alias("hits"))
             .where(F.col("hits") >= 1 + F.floor(least_partner / SHINGLES_PER_HIT)).select("node"))
-    places = checkpoint(places.join(near, "node"))
+    places = stored(places.join(near, "node"))
     hoods = connected_components(stars(places).select(F.col("node").alias("a"), "b"))
     members = (places.groupBy("node", "id", "n").agg(F.max(F.col("own") == F.col("place")).alias("native"))
                .join(hoods.withColumnRenamed("id", "node"), "node"))
@@ -267,17 +277,17 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     get no component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = checkpoint(set_profiles(texts, shingle_words, percent))
+    profiles = stored(set_profiles(texts, shingle_words, percent))
     filled = profiles.where("n > 0 and id is not null")
     firsts = filled.groupBy("set_key", "n").agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies"))
-    distinct = filled.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    hoods = checkpoint(neighbourhoods(distinct, percent))
-    compared = _flagged_texts(texts, flag_table(hoods.select(F.xxhash64("id"))))
+    distinct = _first_of_each(filled, firsts)
+    hoods = stored(neighbourhoods(distinct, percent))
+    compared = _by_flag(texts, flag_table(hoods.select(F.xxhash64("id"))), True)
     placed = (compared.join(hoods.join(firsts.select(F.col("first").alias("id"), "copies"), "id"), "id")
               .select("hood", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       F.col("block").alias("side"), "native", "copies", "id", "text")
               .repartition("hood", "low", "high").sortWithinPartitions("hood", "low", "high"))
-    found = checkpoint(compare_blocks(placed, shingle_words, percent))
+    found = stored(compare_blocks(placed, shingle_words, percent))
     links = found.where("a = b").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("a", "b")).withColumnRenamed("id", "first")
     classes = (firsts.join(components.join(links, "first"), "first", "left")
