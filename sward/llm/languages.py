@@ -3,12 +3,13 @@
 The script of a word leaves only the languages written in it. Byte trigrams
 score the word in each of these, and the best path through all words, with a
 penalty for every switch, labels the spans. The document's language is the one
-that covers most letters. Tables have a fixed size and are learnt from a
-bounded sample of labelled texts.
+that covers most letters. Tables have a fixed size and are learnt from a bounded
+sample of labelled texts of each language.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from sward.llm.words import text_slices, word_bounds
 from sward.sources.tables import table_path
 
-#: Labelled texts that training takes, chosen by a hash of the id, and tasks that count their trigrams.
-TRAINING_DOCS = 10_000
+#: Labelled texts that training takes of each language, and tasks that count their trigrams.
+LANGUAGE_DOCS = 2_500
 TRAINING_TASKS = 16
 TRIGRAMS = 1 << 16
 SWITCH_PENALTY = 8.0
@@ -90,8 +91,8 @@ def best_path(scores: np.ndarray, first: np.ndarray, priors: np.ndarray) -> np.n
     order = np.argsort(-counts, kind="stable")
     starts, counts = first[:-1][order], counts[order]
     active = np.searchsorted(-counts, -np.arange(counts[0]), "left") if len(counts) else []
-    came_from = np.empty(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    own = np.arange(scores.shape[1], dtype=np.min_scalar_type(scores.shape[1]))
+    came_from = np.empty(scores.shape, own.dtype)
     total = np.repeat(priors[None, :], len(counts), 0)
     for t, n in enumerate(active):
         reached = total[:n]
@@ -109,11 +110,20 @@ def best_path(scores: np.ndarray, first: np.ndarray, priors: np.ndarray) -> np.n
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     id_col: str = "doc_id") -> LanguageModel:
-    """Learn from about TRAINING_DOCS rows that have a text, a language and an id, drawn by a hash of the id."""
-    usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
-    share = min(1.0, TRAINING_DOCS / max(1, usable.count()))
-    sample = (usable.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 31)) < share * (1 << 31))
-              .select(F.col(lang_col).cast("string").alias("lang"), text_col).repartition(TRAINING_TASKS))
+    """Learn from about LANGUAGE_DOCS rows of each language, drawn by a hash of the id.
+
+    Rows without a text, a language or an id are left out. How common a language
+    is comes from all labelled rows.
+    """
+    usable = (docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
+              .select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
+                      F.pmod(F.xxhash64(id_col), F.lit(1 << 31)).alias("draw")))
+    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    limits = docs.sparkSession.createDataFrame(
+        [(lang, math.ceil((1 << 31) * min(1.0, LANGUAGE_DOCS / n))) for lang, n in counts.items()],
+        "lang string, draws long")
+    sample = (usable.join(F.broadcast(limits), "lang").where("draw < draws").select("lang", "text")
+              .repartition(TRAINING_TASKS))
 
     def count(batches):
         found: dict[str, list] = {}
@@ -125,26 +135,25 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                 scripts = word_scripts(data, starts)
                 for i in range(len(offsets) - 1):
                     total = found.setdefault(names[row + i], [np.zeros(TRIGRAMS, np.int64),
-                                                              np.zeros(len(SCRIPTS) + 1, np.int64), 0])
+                                                              np.zeros(len(SCRIPTS) + 1, np.int64)])
                     mine = slots[place[first[i]]:place[first[i + 1]]]
                     np.add.at(total[0], mine, 1)
                     total[1] += np.bincount(scripts[first[i]:first[i + 1]], minlength=len(SCRIPTS) + 1)
-                    total[2] += 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array([t.tobytes() for t, _, _ in found.values()], pa.binary()),
-             pa.array([s.tobytes() for _, s, _ in found.values()], pa.binary()),
-             pa.array([n for _, _, n in found.values()], pa.int64())], ["lang", "trigrams", "scripts", "n"])
+            [pa.array(list(found), pa.string()), pa.array([t.tobytes() for t, _ in found.values()], pa.binary()),
+             pa.array([s.tobytes() for _, s in found.values()], pa.binary())],
+            ["lang", "trigrams", "scripts"])
 
     counted: dict[str, list] = {}
-    for row in sample.mapInArrow(count, "lang string, trigrams binary, scripts binary, n long").collect():
-        total = counted.setdefault(row.lang, [0, 0, 0])
+    for row in sample.mapInArrow(count, "lang string, trigrams binary, scripts binary").collect():
+        total = counted.setdefault(row.lang, [0, 0])
         total[0] = total[0] + np.frombuffer(row.trigrams, np.int64)
         total[1] = total[1] + np.frombuffer(row.scripts, np.int64)
-        total[2] += row.n
     names = sorted(counted)
     if not names:
         return LanguageModel([], np.zeros((TRIGRAMS, 0), np.float32), np.zeros(0), np.zeros((len(SCRIPTS) + 1, 0), bool))
-    trigrams, scripts, docs_of = (np.array([counted[n][k] for n in names]) for k in range(3))
+    trigrams, scripts = (np.array([counted[n][k] for n in names]) for k in range(2))
+    docs_of = np.array([counts[n] for n in names])
     logs = np.log((trigrams + 0.5) / (trigrams.sum(1, keepdims=True) + 0.5 * TRIGRAMS))
     return LanguageModel(names, np.ascontiguousarray(logs.T, np.float32), np.log(docs_of / docs_of.sum()),
                          (scripts >= SCRIPT_SHARE * np.maximum(1, scripts.sum(1, keepdims=True))).T)

@@ -236,10 +236,11 @@ def piece_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
             counts, ids, decoded = [], [], []
             for texts in _runs(batch.column(1).to_pylist()):
                 for words in coder.encode(texts):
-                    parts, sizes, spelled = zip(*words) if words else ((), (), ())
-                    counts.append(sum(sizes) + 1)
-                    ids.append(hashlib.sha256(" ".join([*parts, end]).encode()).hexdigest())
-                    decoded.append(hashlib.sha256("".join(spelled)[1:].encode()).hexdigest())
+                    written = " ".join([*[part for part, _, _ in words], end])
+                    numbers = [int(i) for i in written.split(" ")]
+                    counts.append(len(numbers))
+                    ids.append(hashlib.sha256(written.encode()).hexdigest())
+                    decoded.append(hashlib.sha256(coder.decode(numbers).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
                  pa.array(decoded, pa.string())], [id_col, "n_tokens", "ids_sha256", "decoded_sha256"])

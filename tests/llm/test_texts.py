@@ -1,19 +1,21 @@
 """Operators on single texts against brute force and the tokenizer libraries; texts are made up here."""
 
+import hashlib
 import math
 import os
 import random
 import textwrap
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sward.llm.class_model import score_texts
-from sward.llm.languages import label_languages, learn_languages
+from sward.llm.languages import best_path, label_languages, learn_languages
 from sward.llm.licenses import HEADERS, NOTICES, find_licenses, license_templates
-from sward.llm.pieces import MODEL_FILE, decode_pieces, encode_pieces, read_model
+from sward.llm.pieces import MODEL_FILE, decode_pieces, encode_pieces, piece_digests, read_model
 from sward.llm.quality_rules import judge, log_binomial_tail
 from sward.llm.token_counts import count_tokens, read_definition
 from sward.llm.winnowing import find_benchmark_text
@@ -44,6 +46,25 @@ def test_pieces_match_the_library(docs, texts):
     assert decoded == {i: library.decode(ids) for i, ids in wanted.items()}
 
 
+def test_digests_are_those_of_the_library(docs, texts):
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    ids = {i: library.encode(t or "") + [library.eos_id()] for i, t in texts}
+    assert {r.doc_id: tuple(r)[1:] for r in piece_digests(docs, read_model()).collect()} == {
+        i: (len(n), digest(" ".join(map(str, n))), digest(library.decode(n))) for i, n in ids.items()}
+
+
+def test_a_rare_language_and_very_many_languages(spark):
+    rows = [(i, "das ist ein kleines haus am see", "de") for i in range(9_000)]
+    rows += [(9_000 + i, "το σπίτι είναι μικρό", "el") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = label_languages(docs.where("doc_id > 8990"), learn_languages(docs)).collect()
+    assert {r.lang_pred for r in found if r.doc_id >= 9_000} == {"el"}
+    scores = np.full((40, 300), -9.0)
+    scores[:20, 290], scores[20:, 7] = 0, 0
+    assert best_path(scores, np.array([0, 40]), np.zeros(300)).tolist() == [290] * 20 + [7] * 20
+
+
 def test_token_counts_match_the_library(docs, texts):
     definition = read_definition()
     library = Tokenizer.from_str(definition)
