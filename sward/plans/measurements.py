@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sward.functions.columns import date_parts, expected_sample_id, uniform
 from sward.functions.ranking import global_rank
+from sward.operators.inputs import fit_categories
 from sward.operators.quality import composite_audit as composite_audit_op
 from sward.operators.quality import duplicate_keys as duplicate_keys_op
 from sward.operators.reshape import ID_COLUMNS, pivot_wide
@@ -391,51 +392,13 @@ CORRELATION_MATRIX_SQL = _correlation_sql()
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicator vectors of State and Species over the categories seen in the table.
 
-    The category lists are the encoder's fitted state (distinct values in
-    code-point order), so they are collected once and applied as literal
-    arrays; a null or unseen value gives all zeros.
+    Values are numbered in code-point order in a table of their own, however
+    many there are; a null or unseen value gives all zeros.
     """
     long = _long(spark, base_dir)
-    model = fit_categories(long, ["State", "Species"])
     combos = long.select("image_path", "State", "Species").distinct()
-    return apply_categories(combos, model, {"State": "state_vec", "Species": "species_vec"})
-
-
-MAX_CATEGORIES = 10_000
-
-
-def fit_categories(df: DataFrame, cols: list[str], max_values: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each column: the indicator layout of a one-hot encoding.
-
-    The value lists become model state on the driver, so their total length
-    is checked first; a column with more values than ``max_values`` per
-    column is refused rather than truncated.
-    """
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cols])).alias("p")).select("p.*")
-    values = pairs.where(F.col("v").isNotNull()).distinct().persist()
-    too_many = values.groupBy("c").count().where(F.col("count") > max_values).collect()
-    if too_many:
-        values.unpersist()
-        raise ValueError(f"too many categories for one-hot encoding: {[(r.c, r['count']) for r in too_many]}")
-    rows = values.collect()
-    values.unpersist()
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        out[r.c].append(r.v)
-    return {c: sorted(v) for c, v in out.items()}
-
-
-def _indicator(name: str):
-    return lambda v: F.when(v == F.col(name), 1).otherwise(0)
-
-
-def apply_categories(df: DataFrame, model: dict[str, list[str]], names: dict[str, str]) -> DataFrame:
-    cols = {}
-    for c, out in names.items():
-        cats = F.array(*[F.lit(v) for v in model[c]]) if model[c] else F.array().cast("array<string>")
-        cols[out] = F.transform(cats, _indicator(c))
-    return df.withColumns(cols)
+    return (fit_categories(long, ["State", "Species"]).encode(combos, {"State": "state_vec", "Species": "species_vec"})
+            .select("image_path", "State", "Species", "state_vec", "species_vec"))
 
 
 # ---------------------------------------------------------------- groups

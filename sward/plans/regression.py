@@ -13,14 +13,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sward.functions.columns import clip
+from sward.functions.columns import date_parts
 from sward.operators import metrics
-from sward.operators.features import (fit_projection, fit_standardizer, usable_features)
+from sward.operators.features import fit_projection, fit_standardizer, usable_features, usable_vectors
+from sward.operators.inputs import available_columns, fit_categories
 from sward.operators.models import make_model
+from sward.operators.pipelines import fit_pipeline
 from sward.operators.targets import BIOMASS, TargetSpec
-from sward.plans.measurements import apply_categories, assign_folds, fit_categories
+from sward.plans.measurements import assign_folds
 from sward.plans.runs import truth_wide, write_submission
-from sward.session import checkpoint, new_run_dir
+from sward.session import new_run_dir, stored
 from sward.sources.tables import read_table
 
 log = logging.getLogger("sward")
@@ -45,7 +47,7 @@ def training_table(spark: SparkSession, base_dir: str, backbone: str = "dinov2_s
     """Train images with single-valued base targets joined to one usable vector."""
     d = vector_length(spark, base_dir, backbone)
     truth = truth_wide(read_table(spark, base_dir, "biomass_long"), spec)
-    feats = usable_features(read_table(spark, base_dir, "feature_store"), backbone, d)
+    feats = usable_vectors(read_table(spark, base_dir, "feature_store"), backbone, d)
     return truth.join(feats.select("image_path", "x"), "image_path")
 
 
@@ -53,53 +55,23 @@ def query_table(spark: SparkSession, base_dir: str, backbone: str = "dinov2_s")
     """(test images with a usable vector, test images without one)."""
     d = vector_length(spark, base_dir, backbone)
     tests = read_table(spark, base_dir, "test_requests").select("image_path").distinct()
-    feats = usable_features(read_table(spark, base_dir, "feature_store"), backbone, d)
+    feats = usable_vectors(read_table(spark, base_dir, "feature_store"), backbone, d)
     with_vec = tests.join(feats.select("image_path", "x"), "image_path")
     without = tests.join(feats.select("image_path"), "image_path", "left_anti")
     return with_vec, without
 
 
-class FittedPipeline:
-    def __init__(self, scaler, projection, model, spec: TargetSpec):
-        self.scaler, self.projection, self.model, self.spec = scaler, projection, model, spec
-
-    def predict(self, df: DataFrame, clip_at_zero: bool = False) -> DataFrame:
-        z = self.scaler.transform(df, "x", "__z")
-        p = self.projection.transform(z, "__z", "__p").drop("__z")
-        out = self.model.predict(p, "__p").drop("__p")
-        if clip_at_zero:
-            out = out.withColumns({f"pred_{b}": clip(f"pred_{b}", 0.0) for b in self.spec.base})
-        g, c, d = F.col("pred_Dry_Green_g"), F.col("pred_Dry_Clover_g"), F.col("pred_Dry_Dead_g")
-        return out.withColumns({"pred_GDM_g": g + c, "pred_Dry_Total_g": (g + c) + d})
-
-
-def fit_pipeline(train: DataFrame, model_name: str, spec: TargetSpec = BIOMASS,
-                 k_max: int = 128) -> FittedPipeline:
-    """Fit scaling, projection and one regressor per base target on training rows only."""
-    train = train.persist()
-    scaler = fit_standardizer(train, "x")
-    z = scaler.transform(train, "x", "__z")
-    projection = fit_projection(z, k_max, "__z")
-    p = projection.transform(z, "__z", "__p").persist()
-    model = make_model(model_name).fit(p, "__p", list(spec.base))
-    return FittedPipeline(scaler, projection, model, spec)
-
-
 def out_of_fold(train: DataFrame, folds: DataFrame, model_name: str, k: int = 5,
-                spec: TargetSpec = BIOMASS) -> DataFrame:
+                spec: TargetSpec = BIOMASS, columns: tuple[str, ...] = ("x",)) -> DataFrame:
     """Unclipped predictions for every training row from the pipeline fitted without its fold."""
-    data = checkpoint(train.join(folds, "image_path"))
-    parts = []
+    data = stored(train.join(folds, "image_path"))
+    pooled = None
     for f in range(k):
-        fit_rows = data.where(F.col("fold") != f)
-        held = data.where(F.col("fold") == f)
-        pipe = fit_pipeline(fit_rows, model_name, spec)
-        parts.append(pipe.predict(held.select("image_path", "fold", "x"))
-                     .select("image_path", "fold", *[f"pred_{t}" for t in spec.names]))
-    pooled = parts[0]
-    for p in parts[1:]:
-        pooled = pooled.unionByName(p)
-    return pooled
+        pipe = fit_pipeline(data.where(F.col("fold") != f), model_name, spec, columns=columns)
+        part = (pipe.predict(data.where(F.col("fold") == f).select("image_path", "fold", *columns))
+                .select("image_path", "fold", *[f"pred_{t}" for t in spec.names]))
+        pooled = part if pooled is None else pooled.unionByName(part)
+    return stored(pooled)
 
 
 def score_pooled(pooled: DataFrame, truth: DataFrame, weights: DataFrame, keys: list[str],
@@ -127,7 +99,7 @@ def score_pooled(pooled: DataFrame, truth: DataFrame, weights: DataFrame, keys:
     return rows
 
 
-def cross_validate_regression(spark: SparkSession, base_dir: str, model_name: str = "knn",
+def cross_validate_regression(spark: SparkSession, base_dir: str, model_name: str = "ridge",
                               backbone: str = "dinov2_s", k: int = 5) -> DataFrame:
     """Five-fold grouped cross-validation of a regressor, scored on pooled out-of-fold rows."""
     train = training_table(spark, base_dir, backbone)
@@ -138,6 +110,47 @@ def cross_validate_regression(spark: SparkSession, base_dir: str, model_name: st
     return score_pooled(pooled, truth, weights, []).select("metric", "target_name", "value", "n_rows")
 
 
+def cross_validate_extra_trees(spark: SparkSession, base_dir: str, backbone: str = "dinov2_s",
+                               k: int = 5) -> DataFrame:
+    """Five-fold grouped cross-validation of extremely randomised trees over all usable training images."""
+    return (cross_validate_regression(spark, base_dir, "extra_trees", backbone, k)
+            .withColumnRenamed("n_rows", "n_images"))
+
+
+METADATA = ["Pre_GSHH_NDVI", "Height_Ave_cm", "State", "Species", "year", "month", "day", "dayofyear"]
+FIELD_COLUMNS = ["Sampling_Date", "State", "Species", "Pre_GSHH_NDVI", "Height_Ave_cm"]
+
+
+def field_metadata(long: DataFrame) -> DataFrame:
+    """Field metadata with date parts of the images whose complete rows all agree on it."""
+    values = F.struct(*FIELD_COLUMNS)
+    agreed = (long.dropna(subset=FIELD_COLUMNS).groupBy("image_path")
+              .agg(F.min(values).alias("v"), F.max(values).alias("other")).where("v = other"))
+    return agreed.select("image_path", "v.*").withColumns(date_parts("Sampling_Date"))
+
+
+def compare_model_inputs(spark: SparkSession, base_dir: str, model_name: str = "ridge",
+                         backbone: str = "dinov2_s", k: int = 5) -> DataFrame:
+    """Cross-validated scores of one model on field metadata, image features, and both together.
+
+    The three sets of inputs are compared on the same images and folds. Inputs
+    are fitted on the other folds only, so a category may be new in a fold.
+    """
+    train = stored(training_table(spark, base_dir, backbone)
+                   .join(field_metadata(read_table(spark, base_dir, "biomass_long")), "image_path"))
+    folds = stored(assign_folds(train.select("image_path"), "image_path", k))
+    weights = read_table(spark, base_dir, "target_spec").select("target_name", "weight")
+    metadata = available_columns(train, METADATA)
+    scores = None
+    for name, columns in (("metadata", metadata), ("image", ["x"]), ("both", [*metadata, "x"])):
+        pooled = out_of_fold(train, folds, model_name, k, columns=tuple(columns)).withColumn("input_set", F.lit(name))
+        scores = pooled if scores is None else scores.unionByName(pooled)
+    rows = score_pooled(scores, train.select("image_path", *BIOMASS.names), weights, ["input_set"])
+    return rows.where("metric <> 'r2'").groupBy("input_set").agg(
+        F.max("n_rows").alias("n_images"),
+        *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in ("r2_global_weighted", "r2_target_weighted")])
+
+
 def compare_models_cv(spark: SparkSession, base_dir: str, models: tuple[str, ...] = ("mean", "knn", "ridge"),
                       k: int = 5) -> DataFrame:
     """Cross-validate every (model, backbone) pair on the same images and folds, ranked."""
@@ -148,7 +161,7 @@ def compare_models_cv(spark: SparkSession, base_dir: str, models: tuple[str, ...
     for t in tables.values():
         keys = t.select("image_path")
         common = keys if common is None else common.join(keys, "image_path", "left_semi")
-    common = checkpoint(common)
+    common = stored(common)
     folds = assign_folds(common, "image_path", k)
     truth = truth_wide(read_table(spark, base_dir, "biomass_long"))
     weights = read_table(spark, base_dir, "target_spec").select("target_name", "weight")
@@ -261,8 +274,7 @@ def combined_model_inputs(spark: SparkSession, base_dir: str, backbone: str = "d
 
     def z(col, m, s):
         return F.coalesce((F.col(col) - F.lit(m or 0.0)) / F.lit(s if s else 1.0), F.lit(0.0))
-    cats = fit_categories(long, ["State", "Species"])
-    enc = apply_categories(meta, cats, {"State": "state_vec", "Species": "species_vec"})
+    enc = fit_categories(long, ["State", "Species"]).encode(meta, {"State": "state_vec", "Species": "species_vec"})
     scores = pca(spark, base_dir, backbone, k_max).where(F.col("split") == "train")
     j = enc.join(scores, "image_path")
     vec = F.concat(F.array(z("ndvi", stats.mn, stats.sn), z("height", stats.mh, stats.sh)),

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sward.operators.inputs import fit_categories
 from sward.plans import measurements as m
 from sward.sources.tables import LONG_OBSERVATIONS
 from tests.oracle import assert_same_rows
@@ -89,8 +90,11 @@ def test_one_hot_vectors(spark, mid_dir):
         assert sum(row.state_vec) == 1
 
 
-def test_category_layout_refuses_too_many_values(spark):
-    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", None), ("a", "y")], "State string, Species string")
-    assert m.fit_categories(df, ["State", "Species"]) == {"State": ["a", "b", "c"], "Species": ["x", "y"]}
-    with pytest.raises(ValueError, match="too many categories"):
-        m.fit_categories(df, ["State", "Species"], max_values=2)
+def test_categories_of_other_data_and_in_any_number(spark):
+    df = spark.range(12_000).select(F.format_string("s%05d", "id").alias("State"), F.lit("x").alias("Species"))
+    fitted = fit_categories(df, ["State", "Species"])
+    assert fitted.sizes == {"State": 12_000, "Species": 1}
+    other = spark.createDataFrame([("s00007", "x"), ("new", None)], "State string, Species string")
+    rows = {r.State: (r.a, r.b) for r in fitted.encode(other, {"State": "a", "Species": "b"}).collect()}
+    assert rows["s00007"][0].index(1) == 7 and rows["s00007"][1] == [1]
+    assert sum(rows["new"][0]) == 0 and rows["new"][1] == [0]
