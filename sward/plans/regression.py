@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sward.functions.columns import date_parts
@@ -165,18 +165,16 @@ def compare_models_cv(spark: SparkSession, base_dir: str, models: tuple[str, ...
     folds = assign_folds(common, "image_path", k)
     truth = truth_wide(read_table(spark, base_dir, "biomass_long"))
     weights = read_table(spark, base_dir, "target_spec").select("target_name", "weight")
-    results = []
+    scores = None
     for b, t in tables.items():
-        t = t.join(common, "image_path", "left_semi")
+        t = stored(t.join(common, "image_path", "left_semi"))
         for m in models:
-            pooled = out_of_fold(t, folds, m, k)
-            s = score_pooled(pooled, truth, weights, []).where(F.col("metric") != "r2")
-            row = {r.metric: (r.value, r.n_rows) for r in s.collect()}
-            g, n = row.get("r2_global_weighted", (None, 0))
-            results.append((m, b, int(n or 0), g, row.get("r2_target_weighted", (None, 0))[0]))
-    out = spark.createDataFrame(results, "model string, backbone string, n_images bigint, "
-                                         "r2_global_weighted double, r2_target_weighted double")
-    from pyspark.sql import Window
+            pooled = out_of_fold(t, folds, m, k).withColumns({"model": F.lit(m), "backbone": F.lit(b)})
+            scores = pooled if scores is None else scores.unionByName(pooled)
+    out = (score_pooled(scores, truth, weights, ["model", "backbone"]).where("metric <> 'r2'")
+           .groupBy("model", "backbone").agg(F.max("n_rows").alias("n_images"), *[
+               F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m)
+               for m in ("r2_global_weighted", "r2_target_weighted")]))
     return out.withColumn("rank", F.rank().over(Window.orderBy(F.col("r2_global_weighted").desc_nulls_last()))
                           .cast("int"))
 
