@@ -280,7 +280,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     profiles = stored(set_profiles(texts, shingle_words, percent))
     filled = profiles.where("n > 0 and id is not null")
     firsts = filled.groupBy("set_key", "n").agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies"))
-    distinct = _first_of_each(filled, firsts)
+    distinct = stored(_first_of_each(filled, firsts))
     hoods = stored(neighbourhoods(distinct, percent))
     compared = _by_flag(texts, flag_table(hoods.select(F.xxhash64("id"))), True)
     placed = (compared.join(hoods.join(firsts.select(F.col("first").alias("id"), "copies"), "id"), "id")
