@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sward.functions.columns import usable_vector
 from sward.operators.targets import BIOMASS, TargetSpec
 
 
@@ -35,13 +34,6 @@ def duplicate_keys(df: DataFrame, keys: list[str], value_col: str | None = None)
     return out.select(*cols, "identical")
 
 
-def require_unique(df: DataFrame, keys: list[str], what: str = "key") -> None:
-    """Strict form of ``duplicate_keys``: raise with the number of repeated rows."""
-    rep = df.groupBy(*keys).count().where("count > 1").agg(F.sum("count").alias("n")).collect()
-    n = rep[0]["n"] if rep else None
-    if n:
-        raise DataQualityError(f"{n} rows share a repeated {what} {keys}")
-
 
 def composite_audit(wide: DataFrame, key: str = "image_path", spec: TargetSpec = BIOMASS,
                     tolerance: float = 1e-3) -> DataFrame:
@@ -62,37 +54,3 @@ def composite_audit(wide: DataFrame, key: str = "image_path", spec: TargetSpec =
            .withColumn("diff", F.col("stored") - F.col("parts_sum"))
            .where(F.col("stored").isNotNull() & (F.abs(F.col("diff")) > F.lit(tolerance))))
     return out
-
-
-def vector_shape_report(features: DataFrame, expected: dict[str, int],
-                        group_cols=("backbone", "image_size"), vec: str = "features",
-                        key: str = "image_path") -> DataFrame:
-    """Per group: rows, keys, repeated keys, null / wrong-length / NaN vectors, lengths."""
-    exp = F.coalesce(*[F.when(F.col("backbone") == F.lit(b), F.lit(n)) for b, n in expected.items()],
-                     F.lit(None).cast("int")) if expected else F.lit(None).cast("int")
-    v = F.col(vec)
-    per_key = features.groupBy(*group_cols, key).agg(F.count(F.lit(1)).alias("__k"))
-    key_stats = per_key.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_keys"),
-        F.count_if(F.col("__k") > 1).alias("n_repeated_keys"))
-    row_stats = features.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(v.isNull()).alias("n_null"),
-        F.count_if(v.isNotNull() & (F.size(v) != exp)).alias("n_wrong_length"),
-        F.count_if(v.isNotNull() & (F.size(v) == exp) &
-                   F.exists(v, lambda x: x.isNull() | F.isnan(x))).alias("n_nan"),
-        F.min(F.when(v.isNotNull(), F.size(v))).cast("int").alias("min_length"),
-        F.max(F.when(v.isNotNull(), F.size(v))).cast("int").alias("max_length"))
-    return (row_stats.join(key_stats, list(group_cols))
-            .select(*group_cols, "n_rows", "n_keys", "n_repeated_keys", "n_null",
-                    "n_wrong_length", "n_nan", "min_length", "max_length"))
-
-
-def count_rule_breaks(df: DataFrame, rules: dict[str, object], group_cols=()) -> DataFrame:
-    """One ``count_if(not rule)`` per named rule, optionally per group."""
-    aggs = [F.count_if(~F.coalesce(r, F.lit(False))).alias(n) for n, r in rules.items()]
-    return df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
-
-
-def usable(vec: str, length) -> object:
-    return usable_vector(vec, length)

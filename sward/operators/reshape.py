@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sward.operators.targets import BIOMASS, TargetSpec
 
 ID_COLUMNS = ["image_path", "Sampling_Date", "State", "Species", "Pre_GSHH_NDVI", "Height_Ave_cm"]
 
@@ -33,21 +32,8 @@ def pivot_wide(long: DataFrame, ids: list[str], names: list[str], name_col: str
     return wide
 
 
-def add_composites(wide: DataFrame, spec: TargetSpec = BIOMASS, prefix: str = "",
-                   suffix: str = "") -> DataFrame:
-    """Replace composite columns by the sum of their parts (missing parts propagate)."""
-    return wide.withColumns(spec.composite_columns(prefix, suffix))
-
 
 def unpivot_targets(wide: DataFrame, key: list[str], names: list[str],
                     name_col: str = "target_name", value_col: str = "pred") -> DataFrame:
     """Wide -> long, keeping null values (SQL UNPIVOT would drop them)."""
     return wide.unpivot(key, names, name_col, value_col)
-
-
-def long_predictions(wide: DataFrame, key: str = "image_path", spec: TargetSpec = BIOMASS,
-                     value_col: str = "pred") -> DataFrame:
-    """Five rows per image with ``sample_id = <stem>__<target_name>``."""
-    from sward.functions.columns import expected_sample_id
-    long = unpivot_targets(wide.select(key, *spec.names), [key], spec.names, "target_name", value_col)
-    return long.withColumn("sample_id", expected_sample_id(key, "target_name"))

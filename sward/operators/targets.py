@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -52,19 +51,3 @@ BIOMASS = TargetSpec(
 
 # Column order of wide biomass tables.
 WIDE_TARGET_ORDER = ["Dry_Clover_g", "Dry_Dead_g", "Dry_Green_g", "GDM_g", "Dry_Total_g"]
-
-
-def spec_from_table(target_spec: DataFrame) -> TargetSpec:
-    """Build the spec from a stored ``target_spec`` table (one row per target)."""
-    rows = target_spec.select("target_name", "weight", "is_base", "parts").collect()
-    base = tuple(r.target_name for r in rows if r.is_base)
-    comps = {r.target_name: tuple(r.parts or ()) for r in rows if not r.is_base}
-    weights = {r.target_name: float(r.weight) for r in rows}
-    order = [n for n in BIOMASS.base if n in base] + [n for n in base if n not in BIOMASS.base]
-    return TargetSpec(base=tuple(order), composites=comps, weights=weights)
-
-
-TARGET_SPEC_SCHEMA = T.StructType([
-    T.StructField("target_name", T.StringType()),
-    T.StructField("weight", T.DoubleType()),
-])

@@ -342,11 +342,16 @@ def hard_vicinity_join(spark: SparkSession, base_dir: str, radius: float | None
 def soft_vicinity_join(spark: SparkSession, base_dir: str, kappa: float | None = None,
                        multiplier: float = 2.0, end: float = END_LABEL,
                        cut: float = 1e-3) -> DataFrame:
-    """Pairs under the Gaussian weight exp(-kappa (y - t)^2), kept while weight >= cut."""
+    """Pairs under the Gaussian weight exp(-kappa (y - t)^2), kept while weight >= cut.
+
+    With a single distinct label there is no gap to derive kappa from; its images pair with weight 1.
+    """
     import math
     rows = training_rows(_packed(spark, base_dir))
     if kappa is None:
         kappa = vicinity_width(spark, base_dir, multiplier, end).collect()[0].kappa_soft
+        if kappa is None:
+            return hard_vicinity_join(spark, base_dir, 0.0)
     radius_norm = math.sqrt(-math.log(cut) / kappa)
     targets = rows.select(F.col("label").alias("target_label")).distinct()
     return vicinity_join(targets, rows, radius_norm * end, kernel=(float(kappa), float(end), cut))

@@ -89,3 +89,11 @@ def test_label_exemplars_pick_matching_labels(spark, mid_dir):
 def test_approx_quantiles_within_band(spark, mid_dir):
     out = lb.approx_label_quantiles(spark, mid_dir).collect()
     assert {r.p for r in out} == {0.05, 0.25, 0.5, 0.75, 0.95}
+
+
+def test_vicinities_of_a_single_label(spark, scratch):
+    spark.createDataFrame([(f"i{i}", 64, 64, 3, b"", 5.0, "train") for i in range(3)],
+                          "image_path string, height int, width int, channels int, data binary, label double, split string"
+                          ).write.parquet(f"{scratch}/packed_images.parquet")
+    for join in (lb.hard_vicinity_join, lb.soft_vicinity_join):
+        assert sorted((r.image_path, r.weight) for r in join(spark, scratch).collect()) == [(f"i{i}", 1.0) for i in range(3)]
