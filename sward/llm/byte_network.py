@@ -24,10 +24,10 @@ STRIDE = 448
 FILTERS = 16
 WIDTH = 5
 HIDDEN = 16
-#: Labelled documents that training takes at most, and chunks of each (spread over the whole text).
+#: Labelled documents that training takes at most, and its number of steps with BATCH documents each.
 TRAINING_DOCS = 4_000
-TRAINING_CHUNKS = 6
-EPOCHS = 10
+STEPS = 1_250
+BATCH = 32
 _AT_ONCE = 256
 
 
@@ -63,6 +63,15 @@ class ByteNetwork:
                                  for i in range(0, len(chunks), _AT_ONCE)])
         return np.maximum(np.tanh(pooled + self.filter_bias) @ self.hidden + self.hidden_bias, 0)
 
+    def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(places, answers) of each filter's strongest answer in every chunk."""
+        places, best = [], []
+        for i in range(0, len(chunks), _AT_ONCE):
+            answers = self.answers(chunks[i:i + _AT_ONCE])
+            places.append(answers.argmax(1))
+            best.append(np.take_along_axis(answers, places[-1][:, None], 1)[:, 0])
+        return np.concatenate(places), np.concatenate(best)
+
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability for each text of a byte buffer."""
         chunks, first = cut_chunks(data, offsets)
@@ -93,17 +102,14 @@ def train(chunks: np.ndarray, first: np.ndarray, labels: np.ndarray, seed: int =
     share = float(np.clip(labels.mean(), 0.02, 0.98)) if len(labels) else 0.5
     net.out_bias[:] = np.log(share / (1 - share))
     rng, step = np.random.default_rng(seed), 0
-    for epoch in range(EPOCHS if len(labels) > 1_000 else 3 * EPOCHS):
+    while len(labels) and step < STEPS:
         order = rng.permutation(len(labels))
-        for docs in np.array_split(order, max(1, len(order) // 32)):
-            if not len(docs):
-                continue
+        for docs in np.array_split(order, max(1, len(order) // BATCH)):
             counts = first[docs + 1] - first[docs]
             at = np.concatenate([np.arange(first[d], first[d + 1]) for d in docs])
             group, x = np.repeat(np.arange(len(docs)), counts), chunks[at]
-            answers = net.answers(x)
-            top = answers.argmax(1)
-            pooled = np.tanh(np.take_along_axis(answers, top[:, None], 1)[:, 0] + net.filter_bias)
+            top, best = net.strongest(x)
+            pooled = np.tanh(best + net.filter_bias)
             hidden = np.maximum(pooled @ net.hidden + net.hidden_bias, 0)
             means = np.zeros((len(docs), HIDDEN), np.float32)
             np.add.at(means, group, hidden / counts[group, None])
@@ -134,32 +140,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 label_col: str = "quality") -> ByteNetwork:
     """Train on labelled documents outside the held-out fifth.
 
-    At most TRAINING_DOCS documents are taken, chosen by a hash of the id, and
-    TRAINING_CHUNKS chunks of each, evenly spread. Rows without a label, an id
-    or a text are left out. Without any labelled row every score is one half.
+    At most TRAINING_DOCS documents are taken, chosen by a hash of the id, each
+    with its whole text. Rows without a label, an id or a text are left out.
+    Without any labelled row every score is one half.
     """
     picked = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(id_col))
               .select(id_col, F.col(label_col).cast("float").alias("label")).dropDuplicates([id_col])
               .orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_DOCS))
 
-    def cut(batches):
-        for batch in batches:
-            parts = []
-            for text in batch.column(1).to_pylist():
-                data = np.frombuffer(text.encode(), np.uint8)
-                chunks, _ = cut_chunks(data, np.array([0, len(data)]))
-                spread = np.unique(np.linspace(0, len(chunks) - 1, TRAINING_CHUNKS).astype(int))
-                parts.append(chunks[spread].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(parts, pa.binary())], ["label", "chunks"])
-
-    texts = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("__text"))
-    rows = (texts.join(picked, id_col).select("label", "__text")
-            .mapInArrow(cut, "label float, chunks binary").collect())
-    rows.sort(key=lambda r: (r.label, bytes(r.chunks)))
-    parts = [np.frombuffer(r.chunks, np.uint8).reshape(-1, CHUNK) for r in rows]
-    first = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(int)
-    return train(np.concatenate([*parts, np.zeros((0, CHUNK), np.uint8)]), first,
-                 np.array([r.label for r in rows], np.float32))
+    texts = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).cast("string").alias("__text"))
+    rows = texts.join(picked, id_col).select("label", F.encode("__text", "UTF-8").alias("data")).collect()
+    rows.sort(key=lambda r: (r.label, bytes(r.data)))
+    offsets = np.concatenate([[0], np.cumsum([len(r.data) for r in rows])]).astype(int)
+    chunks, first = cut_chunks(np.frombuffer(b"".join(r.data for r in rows), np.uint8), offsets)
+    return train(chunks, first, np.array([r.label for r in rows], np.float32))
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, text_col: str = "text",

@@ -149,11 +149,11 @@ def _proven_cutoffs(levels: DataFrame) -> DataFrame:
 
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                  label_col: str = "quality") -> DataFrame:
-    """(stratum, cutoffs map<rule, cutoff>) for every stratum, from labelled rows that pass the base rules.
+    """One row (own, pooled) of cutoffs by rule, from labelled rows that pass the base rules.
 
-    Strata with fewer than LEAST_GOOD good labelled documents have the cutoffs
-    of all strata together. Where no safe cutoff rejects a bad document,
-    ``cutoffs`` is null: the rules stay off.
+    ``own`` maps every stratum with LEAST_GOOD good labelled documents or more
+    to its cutoffs; ``pooled`` has those of all strata together, for all others.
+    Where no safe cutoff rejects a bad document they are null: the rules stay off.
     """
     labelled = (measured.where(~F.col("base_failed"))
                 .join(labels.where(F.col(label_col).isNotNull()).select(id_col, (F.col(label_col) == 1).alias("good"))
@@ -164,9 +164,9 @@ def safe_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                         .agg(F.count(F.lit(1)).alias("n")))
     pooled = _proven_cutoffs(levels.withColumn("stratum", F.lit(""))).agg(F.first("cutoffs").alias("pooled"))
     large = levels.where("good").groupBy("stratum").agg(F.sum("n").alias("n_good")).where(F.col("n_good") >= LEAST_GOOD)
-    return (measured.select("stratum").distinct().join(large, "stratum", "left")
-            .join(_proven_cutoffs(levels), "stratum", "left").crossJoin(pooled)
-            .select("stratum", F.when(F.col("n_good").isNull(), F.col("pooled")).otherwise(F.col("cutoffs")).alias("cutoffs")))
+    own = (large.join(_proven_cutoffs(levels), "stratum", "left")
+           .agg(F.map_from_entries(F.collect_list(F.struct("stratum", "cutoffs"))).alias("own")))
+    return own.crossJoin(pooled)
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -174,13 +174,18 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """All measures, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     Empty texts fail the base rules. Repeated rows are judged alike; a label
-    whose id is missing or repeated is used once at most.
+    whose id is missing or repeated is used once at most. ``guarantee`` tells
+    whether the bound on rejected good documents holds for the row's own
+    ``stratum`` or for all strata ``pooled``.
     """
     measured = checkpoint(measure(docs, id_col, text_col, stratum_col))
-    judged = measured.join(safe_cutoffs(measured, labels, id_col), "stratum", "left")
+    own = F.map_contains_key("own", F.col("stratum"))
+    judged = (measured.crossJoin(F.broadcast(safe_cutoffs(measured, labels, id_col)))  # one row, so that no stratum is a join key
+              .withColumn("guarantee", F.when(own, "stratum").otherwise("pooled"))
+              .withColumn("cutoffs", F.when(own, F.col("own")[F.col("stratum")]).otherwise(F.col("pooled"))))
     broken = [F.coalesce(F.try_divide(*rate) > F.col("cutoffs")[rule], F.lit(False)) for rule, rate in RATES.items()]
     rejected = F.array_contains(F.array(*broken), True)
-    return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected)).drop("cutoffs")
+    return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected)).drop("cutoffs", "own", "pooled")
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,4 +193,4 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = judge(spark.read.parquet(table_path(tables_dir, "documents")),
                    spark.read.parquet(table_path(tables_dir, "labels")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "stratum", "n_marks", "n_lines")
+                         "base_failed", "kept", "stratum", "guarantee", "n_marks", "n_lines")

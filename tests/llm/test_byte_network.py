@@ -20,3 +20,14 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     network = fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert 0 <= score_quality(docs, network).first().score <= 1
+
+
+def test_learns_from_a_mark_anywhere_in_a_long_text(spark):
+    """Bad texts have one odd passage in the middle of many plain chunks."""
+    rng = random.Random(4)
+    plain = lambda n: " ".join(rng.choice(["sea", "sand", "wind", "gull"]) for _ in range(n))
+    rows = [(i, plain(200) + (" " if i % 2 else " " + "#@" * 200 + " ") + plain(200)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    scored = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert all((scored[i] > 0.5) == bool(i % 2) for i in range(200, 300))

@@ -144,7 +144,12 @@ def test_rules_need_few_labels_and_spare_strata_where_symbols_are_good(spark):
     assert {r.doc_id: r.kept for r in judge(apart, labels).collect()} == {
         i: i >= 1000 or i % 5 != 0 for i, _, lang in rows if lang != "cc"}
     alike = docs.where("lang <> 'bb'")
-    assert {r.doc_id: r.kept for r in judge(alike, labels).collect()} == {i: i % 5 != 0 for i in range(420)}
+    judged = judge(alike, labels).collect()
+    assert {r.doc_id: r.kept for r in judged} == {i: i % 5 != 0 for i in range(420)}
+    assert {(r.stratum, r.guarantee) for r in judged} == {("aa", "stratum"), ("cc", "pooled")}
+    unlabelled = judge(alike, labels.where("false")).collect()
+    assert len(unlabelled) == 420 and all(r.kept and r.guarantee == "pooled" for r in unlabelled)
+    assert judge(alike.where("false"), labels).count() == 0
 
 
 def test_languages(spark):
