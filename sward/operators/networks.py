@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from sward.functions import png
 from sward.functions.resample import resize as resize_array
+from sward.functions.slices import row_slices
 from sward.operators.images import PRESETS
 
 BatchFn = Callable[[np.ndarray], np.ndarray]
@@ -67,33 +68,38 @@ def embed_content_udf(factory: Callable[[], BatchFn], d: int, height: int, width
                       method: str = "bilinear", preset: str = "imagenet"):
     """Encoded image bytes -> d floats, with decode, resize, normalise and network fused.
 
-    One Arrow hop per batch: the network is built once per task and applied
-    to whole batches. Undecodable content gives null.
+    The network is built once per task and applied to slices of each Arrow
+    batch, since an image takes far more space as its input than as a file.
+    Undecodable content gives null.
     """
     mean, std = (np.asarray(v, dtype=np.float32)[:, None, None] for v in PRESETS[preset])
 
+    def embedded(net: BatchFn, content: pd.Series) -> list:
+        imgs, idx = [], []
+        for i, b in enumerate(content):
+            try:
+                img = png.decode_rgb(b)
+            except png.DecodeError:
+                continue
+            r = resize_array(img, height, width, method)
+            x = np.transpose(r, (2, 0, 1)).astype(np.float32) / 255.0
+            imgs.append((x - mean) / std)
+            idx.append(i)
+        out = [None] * len(content)
+        if imgs:
+            feats = np.asarray(net(np.stack(imgs)), dtype=np.float32)
+            if feats.shape[1] != d:
+                raise ValueError(f"network returned {feats.shape[1]} values, expected {d}")
+            for j, i in enumerate(idx):
+                out[i] = feats[j]
+        return out
+
     @pandas_udf(T.ArrayType(T.FloatType()))
     def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         net = factory()
         for content in batches:
-            imgs, idx = [], []
-            for i, b in enumerate(content):
-                try:
-                    img = png.decode_rgb(b)
-                except png.DecodeError:
-                    continue
-                r = resize_array(img, height, width, method)
-                x = np.transpose(r, (2, 0, 1)).astype(np.float32) / 255.0
-                imgs.append((x - mean) / std)
-                idx.append(i)
-            out = [None] * len(content)
-            if imgs:
-                feats = np.asarray(net(np.stack(imgs)), dtype=np.float32)
-                if feats.shape[1] != d:
-                    raise ValueError(f"network returned {feats.shape[1]} values, expected {d}")
-                for j, i in enumerate(idx):
-                    out[i] = feats[j]
-            yield pd.Series(out, dtype=object)
+            for part in row_slices(len(content), 3 * height * width * 4):
+                yield pd.Series(embedded(net, content.iloc[part]), dtype=object)
     return _embed
 
 

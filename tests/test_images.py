@@ -2,11 +2,14 @@ import math
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sward.functions import png
-from sward.functions.resample import resize
+from sward.functions import png, slices
+from sward.functions.resample import resize, weights
+from sward.operators import images as im
+from sward.operators import networks as nets
 from sward.plans import images as ims
 
 
@@ -165,3 +168,33 @@ def test_contents_stay_out_of_the_version_shuffle(spark, mid_dir, capsys):
     plan = capsys.readouterr().out
     moved = [part for part in plan.split("\n\n") if " Exchange" in part.split("\n")[0]]
     assert moved and not any("content#" in part for part in moved)
+
+
+def test_results_leave_a_task_in_bounded_slices(monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_BYTES", 3000)
+    file = png.encode_rgb(np.full((10, 20, 3), 7, dtype=np.uint8))
+    decoded = list(im.decode_png.func(iter([pd.Series([file, b"", *[file] * 11])])))
+    assert len(decoded) == 3 and sum(map(len, decoded)) == 13
+    assert [e is None for part in decoded for e in part.error] == [True, False, *[True] * 11]
+    data, side = pd.Series([bytes(range(12))] * 200), pd.Series([2] * 200)
+    parts = list(im._normalize_udf("half").func(iter([(data, pd.Series([3] * 200), side, side)])))
+    assert sum(map(len, parts)) == 200 and max(sum(x.nbytes for x in part) for part in parts) < 3000 + 48
+
+
+def test_network_gets_few_images_at_once(monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_BYTES", 10 * 3 * 8 * 16 * 4)
+    seen = []
+
+    def network():
+        return lambda batch: seen.append(len(batch)) or batch.mean((2, 3))
+
+    files = pd.Series([png.encode_rgb(np.full((4, 8, 3), i, dtype=np.uint8)) for i in range(25)])
+    parts = list(nets.embed_content_udf(network, 3, 8, 16).func(iter([files])))
+    assert seen == [10, 10, 5] and sum(map(len, parts)) == 25
+
+
+def test_resize_sums_the_weighted_pixels():
+    img = np.random.default_rng(5).integers(0, 256, (9, 14, 3), dtype=np.uint8)
+    for height, width, method in ((30, 5, "lanczos"), (4, 40, "bilinear")):
+        want = np.einsum("ij,lk,jkc->ilc", weights(9, height, method), weights(14, width, method), img.astype(float))
+        assert np.abs(resize(img, height, width, method) - np.clip(want, 0, 255)).max() <= 0.5 + 1e-9
