@@ -114,8 +114,9 @@ def score_pixels_udf(factory: Callable[[], BatchFn]):
             for i, (cc, hh, ww) in enumerate(zip(c, h, w)):
                 groups.setdefault((int(cc), int(hh), int(ww)), []).append(i)
             for shape, rows in groups.items():
-                batch = np.stack([np.asarray(px.iloc[i], dtype=np.float32).reshape(shape) for i in rows])
-                out[rows] = net(batch)
+                for part in row_slices(len(rows), 4 * int(np.prod(shape))):
+                    batch = np.stack([np.asarray(px.iloc[i], dtype=np.float32).reshape(shape) for i in rows[part]])
+                    out[rows[part]] = net(batch)
             yield pd.Series(out)
     return _score
 
