@@ -3,6 +3,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sward.operators.context import predict_in_context
 from sward.operators.models import KnnModel, MeanModel, make_model
 from sward.operators.trees import ExtraTreesModel
 from sward.plans import regression as rg
@@ -115,3 +116,20 @@ def test_train_and_submit_laws(spark, mid_dir, scratch):
 def test_predict_with_context_runs(spark, mid_dir):
     rows = rg.predict_with_context(spark, mid_dir).collect()
     assert rows and all(r.sample_id for r in rows)
+
+
+def test_predictor_weighs_few_queries_at_once(spark):
+    """A made-up predictor that refuses more than 16 MB of query and context pairs."""
+    def predictor(cx, cy, qx):
+        assert 8 * len(cx) * len(qx) <= 16 << 20
+        return np.repeat(cy.mean(0)[None], len(qx), 0)
+
+    context = spark.range(2000).select(F.array(F.col("id").cast("double")).alias("x"), F.lit(3.0).alias("y"))
+    queries = spark.range(0, 5000, 1, 1).select("id", F.array(F.col("id").cast("double")).alias("x"))
+    # One batch of all queries, as in sessions that allow more rows in a batch.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    try:
+        rows = predict_in_context(context, queries, ["y"], predictor).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1024")
+    assert len(rows) == 5000 and all(r.pred_y == 3.0 for r in rows)
