@@ -133,3 +133,13 @@ def test_predictor_weighs_few_queries_at_once(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1024")
     assert len(rows) == 5000 and all(r.pred_y == 3.0 for r in rows)
+
+
+def test_knn_moves_no_vectors_through_a_shuffle(spark, capsys):
+    rows = spark.range(90).select(F.col("id").cast("string").alias("image_path"),
+                                  F.array(F.col("id").cast("double")).alias("x"), F.col("id").cast("double").alias("y"))
+    found = KnnModel(k=3, block_rows=7).fit(rows, "x", ["y"]).predict(rows.where("id % 9 = 4"), "x").select("image_path", "pred_y")
+    assert {r.image_path: r.pred_y for r in found.collect()} == {str(i): float(i) for i in range(4, 90, 9)}
+    found.explain("formatted")
+    moved = [part for part in capsys.readouterr().out.split("\n\n") if " Exchange" in part.split("\n")[0]]
+    assert moved and not any("t_vectors" in part or "__x" in part for part in moved)
