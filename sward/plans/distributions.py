@@ -8,7 +8,7 @@ the labels it spans instead of re-reading its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sward.functions.columns import usable_vector
@@ -64,11 +64,21 @@ def _scorer_sets(spark, base_dir, dim):
     return one.where(F.col("source") == "real"), one.where(F.col("source") == "generated")
 
 
+def _label_cell(label: Column) -> Column:
+    """Whole labels as they are; all labels between two whole ones as their middle.
+
+    Windows have whole bounds, so those labels always share their windows, and
+    the number of summaries is bounded by the range of the labels.
+    """
+    return F.when(F.isnan(label) | (label == F.floor(label)), label).otherwise(F.floor(label) + 0.5)
+
+
 def _label_moments(spark, base_dir, dim):
-    """Summaries per (set, label): set is 'real' or a generator's model name."""
+    """Summaries per (set, label cell): set is 'real' or a generator's model name."""
     real, gen = _scorer_sets(spark, base_dir, dim)
     rows = (real.select(F.lit("real").alias("set"), "label_assigned", "embedding")
-            .unionByName(gen.select(F.col("model").alias("set"), "label_assigned", "embedding")))
+            .unionByName(gen.select(F.col("model").alias("set"), "label_assigned", "embedding"))
+            .withColumn("label_assigned", _label_cell(F.col("label_assigned"))))
     return fr.group_moments(rows, ["set", "label_assigned"], "embedding", dim)
 
 

@@ -89,3 +89,19 @@ def test_an_image_with_two_rows_counts_once(spark, scratch):
     spark.createDataFrame(rows, SCORER_OUTPUTS).write.parquet(scratch + "/scorer_outputs.parquet")
     real, generated = ds._scorer_sets(spark, scratch, 2)
     assert [r.label_pred for r in real.collect()] == [6.0] and generated.count() == 1
+
+
+def test_labels_between_whole_ones_share_a_summary(spark, scratch):
+    values = [3.0, 4.0, *[3 + i / 100 for i in range(1, 100)]]
+    rows = [(f"k{i}", "real", None, i, v, v, [v, float(i % 7)]) for i, v in enumerate(values)]
+    rows += [(f"g{i}", "generated", "m", i, v, v, [v + 1, float(i % 5)]) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, SCORER_OUTPUTS).write.parquet(scratch + "/scorer_outputs.parquet")
+    summaries = {(r["set"], r.label_assigned): r.n for r in ds._label_moments(spark, scratch, 2).collect()}
+    assert summaries == {(s, v): n for s in ("real", "m") for v, n in ((3.0, 1), (3.5, 99), (4.0, 1))}
+    got = {r.centre: r for r in ds.sliding_windows(spark, scratch, radius=2, start=0, end=9, dim=2).collect()}
+    for c in range(2, 8):
+        near = [i for i, v in enumerate(values) if c - 2 <= v <= c + 2]
+        assert got[c].n_real == got[c].n_generated == len(near)
+        want = fr.frechet_numpy(np.array([rows[i][6] for i in near]).reshape(-1, 2),
+                                np.array([rows[i + len(values)][6] for i in near]).reshape(-1, 2))
+        assert got[c].frechet == (None if want is None else pytest.approx(want, rel=1e-6, abs=1e-9))
