@@ -9,9 +9,9 @@ is the product of class transitions and of each word's share of its class.
 Words are compared without case and split at ASCII white space; every text ends
 with one end token.
 
-Counts cover every training text. The tasks hold the list of words with a class;
-its length is bounded, since each of them makes up a least share of all tokens.
-Counts of rarer words are joined.
+Counts cover every training text. The tasks hold the list of words with a class,
+which grows far slower than the texts: new words are mostly rare ones. Counts of
+rarer words are joined.
 """
 
 from __future__ import annotations
@@ -32,9 +32,8 @@ CLASSES = 32
 WIDTH = CLASSES + 1
 #: Words that move one at a time, before all others move in rounds.
 LEADING_WORDS = 1_024
-#: A word has a class if it occurs this often, and at least once in so many tokens (so no more words can have one).
+#: A word has a class if it occurs this often, however many texts there are.
 LEAST_COUNT = 5
-TOKENS_A_WORD = 1 << 22
 SWEEPS = 8
 ROUNDS = 8
 #: Tokens whose neighbours one group holds, and neighbours that a task gathers before it passes them on.
@@ -68,7 +67,7 @@ class WordList:
         if not len(self.words):
             return np.zeros(len(tokens), np.int64)
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, self.ranks[at], len(self.words))
+        return np.where(self.words[at] == tokens, self.ranks[at], len(self.words)).astype(np.int64)
 
     def neighbours(self, texts: pa.Array):
         """(left, right) ranks of all neighbouring tokens, by runs of texts; texts begin after an end token."""
@@ -252,11 +251,11 @@ class ClassModel:
 def fit_classes(texts: DataFrame, counts: DataFrame, leading_words: int = LEADING_WORDS) -> ClassModel:
     """Learn classes and probabilities from all ``texts`` and their word ``counts``."""
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("types")).first()
-    top = counts.where(F.col("n") >= max(LEAST_COUNT, -(-sums.total // TOKENS_A_WORD))).toArrow()
+    top = counts.where(F.col("n") >= LEAST_COUNT).toArrow()
     words, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.lexsort((words, -n))
     words, n = words[order], n[order]
-    ranks = np.argsort(words)
+    ranks = np.argsort(words).astype(np.int32)
     size, leading = len(words), min(leading_words, len(words))
     listed = WordList(words[ranks], ranks)
     shared = texts.sparkSession.sparkContext.broadcast(listed)

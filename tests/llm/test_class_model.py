@@ -39,6 +39,15 @@ def test_words_that_move_in_rounds_get_the_class_of_their_kind(docs, texts):
     assert of("once") == CLASSES
 
 
+def test_a_word_keeps_its_class_when_the_texts_are_many(spark, docs):
+    rows = docs.where("length(text) < 10000").select("text")
+    often = spark.createDataFrame([(1, 10_000_000_000)], "word long, n long")  # as in a corpus of that many tokens
+    counts = count_words(rows)
+    few, many = (fit_classes(rows, c, leading_words=9) for c in (counts, counts.union(often)))
+    listed = [set(model.listed.words.tolist()) for model in (few, many)]
+    assert listed[1] - listed[0] == {1} and listed[0] < listed[1]
+
+
 @pytest.mark.parametrize("leading", [9, 1_024])
 def test_scores_equal_those_of_plain_python(docs, texts, leading):
     tokens = [(text or "").lower().split() + [None] for text in [*texts, None]]
