@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sward.session import stored
+from sward.session import sorted_side, stored
 
 
 def _finished(edges: DataFrame) -> bool:
@@ -31,10 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _finished(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = (both.where("b > a").join(least, "a")
+        large = (both.where("b > a").join(sorted_side(least), "a")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = (large.join(sorted_side(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
         edges = stored(small)
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(

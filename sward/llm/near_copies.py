@@ -28,13 +28,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sward.llm.components import connected_components
 from sward.llm.fixed_tables import flag_table, has_flag, summed_counts
 from sward.llm.words import shingles, text_slices, text_words
-from sward.session import stored
+from sward.session import sorted_side, stored
 from sward.sources.tables import table_path
 
 #: Counters of the shingle frequency table; its size does not depend on the data.
@@ -116,9 +117,9 @@ def _flagged_tokens(profiles: DataFrame, flags: np.ndarray) -> DataFrame:
     return profiles.mapInArrow(thin, profiles.schema)
 
 
-def _by_flag(rows: DataFrame, flags: np.ndarray, flagged: bool) -> DataFrame:
-    """The rows (id, ...) whose id has a flag, or those whose id has none."""
-    shared, names = rows.sparkSession.sparkContext.broadcast(flags), rows.columns
+def _by_flag(rows: DataFrame, shared: Broadcast, flagged: bool) -> DataFrame:
+    """The rows (id, ...) whose id has a flag in the broadcast table, or those whose id has none."""
+    names = rows.columns
 
     def thin(batches):
         for batch in batches:
@@ -130,11 +131,11 @@ def _by_flag(rows: DataFrame, flags: np.ndarray, flagged: bool) -> DataFrame:
 
 def _first_of_each(filled: DataFrame, firsts: DataFrame) -> DataFrame:
     """The rows of ``filled`` that stand for their set; only rows that may be copies move to find out."""
-    copies = (filled.select("id", "set_key", "n").join(firsts.where("copies > 1"), ["set_key", "n"])
+    copies = (filled.select("id", "set_key", "n").join(sorted_side(firsts.where("copies > 1")), ["set_key", "n"])
               .where("id <> first").select(F.xxhash64("id")))
-    flags = flag_table(copies)
+    flags = filled.sparkSession.sparkContext.broadcast(flag_table(copies))
     rows = filled.select("id", "n", "band", "rare")
-    unsure = _by_flag(rows, flags, True).join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+    unsure = _by_flag(rows, flags, True).join(sorted_side(firsts.select(F.col("first").alias("id"))), "id", "left_semi")
     return _by_flag(rows, flags, False).union(unsure)
 
 
@@ -150,7 +151,7 @@ def neighbourhoods(profiles: DataFrame, percent: int) -> DataFrame:
     named = (_flagged_tokens(profiles.select("id", "n", "band", "rare"), flag_table(shared))
              .select("id", "n", "band", F.explode("rare").alias("token")))
     places = stored(
-        named.join(shared, "token")
+        named.join(sorted_side(shared), "token")
         .select("id", "n", "token", F.explode(F.array("band", F.col("band") + 1)).alias("place"),
                 F.col("band").alias("own"))
         .withColumn("node", F.xxhash64("id", "place")))
@@ -158,20 +159,20 @@ def neighbourhoods(profiles: DataFrame, percent: int) -> DataFrame:
     def stars(rows: DataFrame) -> DataFrame:
         centres = (rows.groupBy("token", "place").agg(F.min("node").alias("b"), F.max("node").alias("top"))
                    .where("b <> top").drop("top"))
-        return rows.join(centres, ["token", "place"])
+        return rows.join(sorted_side(centres), ["token", "place"])
 
     least_partner = F.ceil(F.col("n") * percent / 100)
     near = (stars(places).groupBy("node", "n").agg(F.count(F.lit(1)).alias("hits"))
             .where(F.col("hits") >= 1 + F.floor(least_partner / SHINGLES_PER_HIT)).select("node"))
-    places = stored(places.join(near, "node"))
+    places = stored(places.join(sorted_side(near), "node"))
     hoods = connected_components(stars(places).select(F.col("node").alias("a"), "b"))
     members = (places.groupBy("node", "id", "n").agg(F.max(F.col("own") == F.col("place")).alias("native"))
-               .join(hoods.withColumnRenamed("id", "node"), "node"))
+               .join(sorted_side(hoods.withColumnRenamed("id", "node")), "node"))
     blocks = (members.groupBy("component")
               .agg(F.ceil(F.sum(F.col("n") + SET_WEIGHT) / BLOCK_WEIGHT).alias("blocks"),
                    F.max("native").alias("native"))
               .where("native").drop("native"))
-    return (members.join(blocks, "component")
+    return (members.join(sorted_side(blocks), "component")
             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
             .select("id", F.col("component").alias("hood"), "block", "native",
                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
@@ -282,18 +283,19 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = filled.groupBy("set_key", "n").agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies"))
     distinct = stored(_first_of_each(filled, firsts))
     hoods = stored(neighbourhoods(distinct, percent))
-    compared = _by_flag(texts, flag_table(hoods.select(F.xxhash64("id"))), True)
-    placed = (compared.join(hoods.join(firsts.select(F.col("first").alias("id"), "copies"), "id"), "id")
+    flags = docs.sparkSession.sparkContext.broadcast(flag_table(hoods.select(F.xxhash64("id"))))
+    hoods = hoods.join(sorted_side(firsts.select(F.col("first").alias("id"), "copies")), "id")
+    placed = (_by_flag(texts, flags, True).join(sorted_side(hoods), "id")
               .select("hood", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       F.col("block").alias("side"), "native", "copies", "id", "text")
               .repartition("hood", "low", "high").sortWithinPartitions("hood", "low", "high"))
     found = stored(compare_blocks(placed, shingle_words, percent))
     links = found.where("a = b").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("a", "b")).withColumnRenamed("id", "first")
-    classes = (firsts.join(components.join(links, "first"), "first", "left")
+    classes = (firsts.join(sorted_side(components.join(sorted_side(links), "first")), "first", "left")
                .select("set_key", "n", F.coalesce("component", "first").alias("component"),
                        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
-    return (profiles.join(classes, ["set_key", "n"], "left")
+    return (profiles.join(sorted_side(classes), ["set_key", "n"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id"),
                     F.when(F.col("id").isNotNull(), F.coalesce("links", F.lit(0))).alias("n_links")))

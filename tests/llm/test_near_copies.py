@@ -61,5 +61,12 @@ def test_links_across_blocks(spark, monkeypatch):
     assert {r.doc_id: r.n_links for r in found} == _links(rows, 4, 85)
 
 
+def test_no_side_of_a_join_passes_through_the_driver(spark, capsys):
+    rows = [(i, f"one two three four five {i // 2}", 1, 1) for i in range(20)]
+    near_copy_classes(spark.createDataFrame(rows, SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_table(spark):
     assert near_copy_classes(spark.createDataFrame([], SCHEMA)).collect() == []
