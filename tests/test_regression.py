@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sward.operators.context import predict_in_context
-from sward.operators.models import KnnModel, MeanModel, make_model
+from sward.operators.models import KnnModel, MeanModel, NearestRows, make_model
 from sward.operators.trees import ExtraTreesModel
 from sward.plans import regression as rg
 
@@ -143,3 +143,19 @@ def test_knn_moves_no_vectors_through_a_shuffle(spark, capsys):
     found.explain("formatted")
     moved = [part for part in capsys.readouterr().out.split("\n\n") if " Exchange" in part.split("\n")[0]]
     assert moved and not any("t_vectors" in part or "__x" in part for part in moved)
+
+
+@pytest.mark.parametrize("offset,size", [(0.0, 1.0), (1e5, 1.0), (0.0, 1e-12), (0.0, 1e25)])
+def test_nearest_rows_are_exact_whatever_the_scale(offset, size):
+    rng = np.random.default_rng(5)
+    q, t = rng.normal(size=(30, 6)), rng.normal(size=(200, 6))
+    t[150:] = t[:50]                                # equal rows: the smaller path is nearer
+    q, t = (q + offset) * size, (t + offset) * size
+    paths = np.array([f"p{i:03d}" for i in rng.permutation(200)], object)
+    search = NearestRows([str(i) for i in range(30)], 5)
+    for part in np.split(np.arange(200), 8):
+        search.add(q, t[part], paths[part], np.ones((1, 25)))
+    rows = search.rows()
+    for i in range(30):
+        dist = np.sqrt(((q[i] - t) ** 2).sum(1))
+        assert rows[rows["place"] == i]["path"].tolist() == [p for _, p in sorted(zip(dist, paths))[:5]]
