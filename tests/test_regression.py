@@ -159,3 +159,19 @@ def test_nearest_rows_are_exact_whatever_the_scale(offset, size):
     for i in range(30):
         dist = np.sqrt(((q[i] - t) ** 2).sum(1))
         assert rows[rows["place"] == i]["path"].tolist() == [p for _, p in sorted(zip(dist, paths))[:5]]
+
+
+def test_random_forest_exchanges_no_histograms(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(400, 6))
+    y = np.where(x[:, 0] > 0, 10.0, 0.0) + x[:, 1]
+    rows = spark.createDataFrame([(f"i{i}", [float(v) for v in x[i]], float(y[i]), None if i % 4 else 2.0) for i in range(400)],
+                                 "image_path string, x array<double>, a double, b double")
+    spark.sparkContext.setJobGroup("forest", "fit")
+    model = make_model("random_forest").fit(rows.where("image_path < 'i7'"), "x", ["a", "b"])
+    spark.sparkContext.setJobGroup("other", "predict")
+    # Levels of trees that exchange histograms take a job each.
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("forest")) <= 12
+    got = model.predict(rows.where("image_path >= 'i7'"), "x").toPandas()
+    assert len(got) > 20 and (got.pred_b == 2.0).all()
+    assert ((got.pred_a - got.a) ** 2).mean() < 0.1 * got.a.var()
