@@ -1,10 +1,13 @@
 """Fitted pipelines on mixed columns, their saved copies, and the request stream; tables are made up here."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sward.operators import pipelines
-from sward.operators.features import usable_features, usable_vectors
+from sward.operators.features import times_matrix, usable_features, usable_vectors
 from sward.operators.targets import BIOMASS
 from sward.plans import regression as rg
 from sward.streaming import requests as rq
@@ -97,3 +100,15 @@ def test_requests_without_vector_or_for_unknown_targets(spark):
     rows = {r.sample_id: (r.pred is not None, r.has_vector) for r in
             rq.predict_requests(asked, _rows(spark).select("image_path", "x"), pipeline).collect()}
     assert rows == {"1": (True, True), "2": (False, True), "3": (False, False)}
+
+
+def test_products_of_a_large_batch_hold_few_rows_as_doubles():
+    x = np.random.default_rng(1).normal(size=(20000, 384)).astype(np.float32)
+    vectors = pa.ListArray.from_arrays(pa.array(np.arange(20001, dtype=np.int32) * 384), pa.array(x.ravel()))
+    matrix = np.ones((384, 2))
+    tracemalloc.start()
+    out = times_matrix(vectors, 0.5, matrix)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.size * 8 / 3
+    assert np.allclose(out.flatten().to_numpy().reshape(-1, 2), (x.astype(float) - 0.5) @ matrix)
