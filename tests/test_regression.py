@@ -1,10 +1,11 @@
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sward.operators.context import predict_in_context
-from sward.operators.models import KnnModel, MeanModel, NearestRows, make_model
+from sward.operators.models import KnnModel, MeanModel, NearestRows, make_model, nearest_of_blocks
 from sward.operators.trees import ExtraTreesModel
 from sward.plans import regression as rg
 
@@ -175,3 +176,18 @@ def test_random_forest_exchanges_no_histograms(spark):
     got = model.predict(rows.where("image_path >= 'i7'"), "x").toPandas()
     assert len(got) > 20 and (got.pred_b == 2.0).all()
     assert ((got.pred_a - got.a) ** 2).mean() < 0.1 * got.a.var()
+
+
+def test_neighbour_search_holds_one_block_of_queries():
+    def pair(block):
+        q, t = np.array([[float(block)]]), np.array([[0.0], [5.0], [block + 0.1]])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([[f"q{block}"]]), pa.array([q.tobytes()]), pa.array([block]), pa.array([["a", "b", "c"]]),
+             pa.array([t.tobytes()]), pa.array([np.array([[1.0, 2.0, 3.0]]).tobytes()])],
+            ["q_paths", "q_vectors", "q_block", "t_paths", "t_vectors", "t_numbers"])
+
+    read = []
+    pairs = (read.append(block) or pair(block) for block in range(10, 15))
+    first = next(nearest_of_blocks(pairs, 1, ["y"]))
+    assert first.to_pylist() == [{"q_path": "q10", "dist": pytest.approx(0.1), "image_path": "c", "y": 3.0}]
+    assert read == [10, 11]
