@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sward.llm.fixed_tables import summed_counts
 from sward.llm.words import text_slices, text_words
-from sward.session import checkpoint, stored
+from sward.session import small_batches, sorted_side, stored
 from sward.sources.tables import table_path
 
 CLASSES = 32
@@ -214,6 +214,7 @@ def moved_words(near: DataFrame, classes: np.ndarray, table: np.ndarray) -> np.n
     moved = classes.copy()
     for row in near.mapInArrow(move, "words binary, classes binary").collect():
         moved[np.frombuffer(row.words, np.int32)] = np.frombuffer(row.classes, np.int32)
+    shared.destroy()  # else executors keep the classes of every round
     return moved
 
 
@@ -231,7 +232,9 @@ def class_pairs(near: DataFrame, classes: np.ndarray, leading: int) -> np.ndarra
             cell = np.where(follows, own * WIDTH + met, met * WIDTH + own)
             yield np.bincount(cell[once], n[once], WIDTH * WIDTH).astype(np.int64)
 
-    return summed_counts(near, WIDTH * WIDTH, count).reshape(WIDTH, WIDTH)
+    pairs = summed_counts(near, WIDTH * WIDTH, count).reshape(WIDTH, WIDTH)
+    shared.destroy()
+    return pairs
 
 
 @dataclass
@@ -270,7 +273,7 @@ def fit_classes(texts: DataFrame, counts: DataFrame, leading_words: int = LEADIN
     others = np.eye(leading + 2, leading + 1)
     others[-1, -1] = 1
     own = exchange_classes(others.T @ pairs @ others)
-    classes = np.full(size + 1, CLASSES)
+    classes = np.full(size + 1, CLASSES, np.int32)
     classes[:leading] = own
     member = np.eye(WIDTH)[np.append(own, [CLASSES, CLASSES])]
     table = member.T @ pairs @ member
@@ -287,6 +290,7 @@ def fit_classes(texts: DataFrame, counts: DataFrame, leading_words: int = LEADIN
             if likelihood(trial) <= reached:
                 break
             classes, table, reached = moved, trial, likelihood(trial)
+    shared.destroy()
 
     in_class = np.bincount(classes[:-1], n, WIDTH)
     table = table + ADDED
@@ -307,8 +311,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     texts no token is known and both scores stay finite.
     """
     texts = training.select(F.col(text_col).cast("string").alias("text"))
-    counts = checkpoint(count_words(texts))
-    model = fit_classes(texts, counts)
+    with small_batches(docs.sparkSession):
+        counts = stored(count_words(texts))
+        model = fit_classes(texts, counts)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), F.col(text_col).cast("string"))
 
@@ -332,11 +337,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                      pa.ListArray.from_arrays(ends.astype(np.int32), tokens[unlisted].view(np.int64))],
                     ["row", id_col, "n_tokens", "known", "base", "own", "rare"])
 
-    scored = checkpoint(rows.mapInArrow(
-        score, f"row long, `{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_tokens long, known long, "
-               "base double, own double, rare array<long>"))
+    with small_batches(docs.sparkSession):
+        scored = stored(rows.mapInArrow(
+            score, f"row long, `{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_tokens long, known long, "
+                   "base double, own double, rare array<long>"))
+    shared.destroy()
     seen = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(sorted_side(counts), "word", "left")
             .groupBy("row").agg(F.count("n").alias("more_known"),
                                 F.sum(F.log10((seen + ADDED) / (model.total + ADDED * (model.types + 1)))).alias("more_base"),
                                 F.sum(F.log10((seen + ADDED) / model.rare_total)).alias("more_own")))

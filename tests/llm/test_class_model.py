@@ -6,9 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sward.llm import class_model
 from sward.llm.class_model import (ADDED, CLASSES, END, LEAST_COUNT, count_words, fit_classes, likelihood, score_texts)
-from sward.llm.words import text_words
+from sward.llm.words import text_slices, text_words
+from sward.session import BATCH_BYTES_CONF
 
 
 def word_hash(word):
@@ -90,3 +93,15 @@ def test_scores_equal_those_of_plain_python(docs, texts, leading):
     smooth = (table + ADDED) / (table + ADDED).sum(1, keepdims=True)
     assert model.transitions == pytest.approx(np.log10(smooth))
     assert likelihood(table) < 0
+
+
+def test_tasks_hold_few_texts_at_once(spark, monkeypatch):
+    def slices(column, *limit):
+        assert column.nbytes < 6 << 20
+        return text_slices(column, *limit)
+
+    monkeypatch.setattr(class_model, "text_slices", slices)
+    docs = spark.range(0, 64, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 50_000).alias("text"))
+    before = spark.conf.get(BATCH_BYTES_CONF)
+    assert {r.n_known for r in score_texts(docs, docs).collect()} == {50_001}
+    assert spark.conf.get(BATCH_BYTES_CONF) == before
