@@ -112,3 +112,10 @@ def test_products_of_a_large_batch_hold_few_rows_as_doubles():
     tracemalloc.stop()
     assert peak < x.size * 8 / 3
     assert np.allclose(out.flatten().to_numpy().reshape(-1, 2), (x.astype(float) - 0.5) @ matrix)
+
+
+def test_products_do_not_depend_on_the_rows_beside_them():
+    vectors = pa.array(list(np.random.default_rng(2).normal(size=(40, 384))))
+    matrix = np.random.default_rng(3).normal(size=(384, 3))
+    apart = [times_matrix(vectors[i:i + 7], 0.5, matrix).to_pylist() for i in range(0, 40, 7)]
+    assert times_matrix(vectors, 0.5, matrix).to_pylist() == [row for part in apart for row in part]
